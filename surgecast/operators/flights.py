@@ -92,15 +92,37 @@ def flight_passengers(landed: DataFrame, seats: DataFrame) -> DataFrame:
         "file_name", "carrier_code", "flight_number", "plane_type", "date_hour", F.col("seats").cast("int"))
 
 
+def seats_by_code(seats: DataFrame) -> DataFrame:
+    """One row per aircraft code with the sum of its rows' seats (null when none is known).
+
+    A flight matching several seat rows counts each of them, exactly as the
+    row-level join does, but the join against this table never duplicates
+    flights, so other per-flight aggregates can share the same pass.
+    """
+    return seats.where(F.col("iata_code").isNotNull()).groupBy("iata_code").agg(
+        F.sum("seats").cast("long").alias("code_seats"))
+
+
+def _arrivals_with_code_seats(landed: DataFrame, seats: DataFrame) -> DataFrame:
+    arrivals = flight_arrivals(landed).where(F.col("date_hour").isNotNull())
+    dim = seats_by_code(seats)
+    joined = arrivals.join(dim, arrivals["plane_type"] == dim["iata_code"], "left")
+    return joined.drop("iata_code")
+
+
 def hourly_passengers(landed: DataFrame, seats: DataFrame) -> DataFrame:
     """Seats of arriving aircraft per arrival hour: ``date_hour, nb_passenger``.
 
     Flights without an arrival time are left out; the sum is null when no
     aircraft of the hour has a known seat count.
     """
-    arrivals = flight_arrivals(landed).where(F.col("date_hour").isNotNull()).select("date_hour", "plane_type")
-    with_seats = attach_seats(arrivals, seats)
-    return with_seats.groupBy("date_hour").agg(F.sum("seats").cast("long").alias("nb_passenger"))
+    return _arrivals_with_code_seats(landed, seats).groupBy("date_hour").agg(
+        F.sum("code_seats").cast("long").alias("nb_passenger"))
+
+
+def _codes(sep: str) -> Column:
+    code = F.concat(F.col("carrier_code"), F.col("flight_number"))
+    return F.array_join(F.sort_array(F.collect_list(code)), sep)
 
 
 def hourly_flight_codes(landed: DataFrame, sep: str = "|") -> DataFrame:
@@ -109,9 +131,13 @@ def hourly_flight_codes(landed: DataFrame, sep: str = "|") -> DataFrame:
     Repeats are kept; an hour whose flights all lack a code gets ''.
     """
     arrivals = flight_arrivals(landed).where(F.col("date_hour").isNotNull())
-    code = F.concat(F.col("carrier_code"), F.col("flight_number"))
-    return arrivals.groupBy("date_hour").agg(
-        F.array_join(F.sort_array(F.collect_list(code)), sep).alias("flight_codes"))
+    return arrivals.groupBy("date_hour").agg(_codes(sep).alias("flight_codes"))
+
+
+def hourly_flight_summary(landed: DataFrame, seats: DataFrame, sep: str = "|") -> DataFrame:
+    """Passengers and flight codes per arrival hour in one pass: ``date_hour, nb_passenger, flight_codes``."""
+    return _arrivals_with_code_seats(landed, seats).groupBy("date_hour").agg(
+        F.sum("code_seats").cast("long").alias("nb_passenger"), _codes(sep).alias("flight_codes"))
 
 
 def _blank_to_null(c: Column) -> Column:

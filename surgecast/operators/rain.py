@@ -84,6 +84,17 @@ def hourly_wet_stations(landed: DataFrame, stations=RAIN_STATIONS) -> DataFrame:
         F.size(F.array_distinct(F.flatten(F.collect_list("wet_ids")))).cast("long").alias("wet_stations"))
 
 
+def hourly_rain_summary(landed: DataFrame, stations=RAIN_STATIONS) -> DataFrame:
+    """Rain effect and wet stations per hour in one pass: ``date_hour, rain_effect, wet_stations``."""
+    per_doc = rain_per_snapshot(landed, stations).where(F.col("kept") > 0).select(
+        "date_hour", "wet",
+        F.array_distinct(F.transform(F.filter("kept_flags", lambda r: r["wet"] == 1),
+                                     lambda r: r["station_id"])).alias("wet_ids"))
+    return per_doc.groupBy("date_hour").agg(
+        F.sum("wet").cast("long").alias("rain_effect"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("wet_ids")))).cast("long").alias("wet_stations"))
+
+
 def rain_station_coverage(landed: DataFrame, stations=RAIN_STATIONS) -> DataFrame:
     """Per hour: snapshots, and for each selected station the snapshots it reported in.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgecast.operators import flights as fl
 from surgecast.operators import rain as rn
 from surgecast.operators import taxi as tx
-from surgecast.plans import pricing
+from surgecast.plans import dashboard, pricing, reports
 from surgecast.sources.landed import read_landed, read_table
 from surgecast.sources.seats import seat_table as typed_seats
 from surgecast.sources.seats import seat_table_conflicts as seat_conflicts
@@ -191,3 +191,57 @@ def hourly_surcharge_fractional(spark: SparkSession, data_dir: str) -> DataFrame
     """The surcharge on the wet-station scale in real arithmetic."""
     return pricing.hourly_surcharge_fractional(_taxi(spark, data_dir), _flights(spark, data_dir),
                                                _rain(spark, data_dir), _seats(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Dashboard and reports
+
+
+def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_frames(_taxi(spark, data_dir), _flights(spark, data_dir),
+                                      _rain(spark, data_dir), _seats(spark, data_dir))
+
+
+def dashboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-column frame table the map dashboard replays."""
+    return _frames(spark, data_dir).select(*dashboard.FRAME_COLUMNS)
+
+
+def dashboard_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values the dashboard shows per frame."""
+    return dashboard.dashboard_display(_frames(spark, data_dir))
+
+
+def dashboard_replay_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames 1 to 20, the dashboard's replay range."""
+    return dashboard.replay_window(_frames(spark, data_dir), 1, 20)
+
+
+def taxi_geojson_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frame, the GeoJSON point set of distinct in-box taxi positions."""
+    return dashboard.taxi_geojson_frames(_frames(spark, data_dir), _taxi(spark, data_dir))
+
+
+def surcharge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 hours of the surcharge result."""
+    return reports.surcharge_preview(hourly_surcharge(spark, data_dir), 20)
+
+
+def surcharge_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hours with the highest surcharge."""
+    return reports.surcharge_peak_hours(hourly_surcharge(spark, data_dir), 10)
+
+
+def daily_surcharge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-date summary of the hourly surcharge."""
+    return reports.daily_surcharge_summary(hourly_surcharge(spark, data_dir))
+
+
+def rolling_taxi_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly airport taxi supply with a trailing three-hour sum."""
+    return reports.rolling_taxi_supply(hourly_taxi_supply(spark, data_dir), 3)
+
+
+def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed delivered per hour and whether the hour is priced."""
+    return reports.hourly_feed_coverage(_taxi(spark, data_dir), _flights(spark, data_dir), _rain(spark, data_dir))
