@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgecast.operators import flights as fl
 from surgecast.operators import rain as rn
+from surgecast.operators import approx, forecast, hotspots, places, routes
 from surgecast.operators import taxi as tx
 from surgecast.plans import dashboard, pricing, reports
+from surgecast.sources import landing, polling
 from surgecast.sources.landed import read_landed, read_table
 from surgecast.sources.seats import seat_table as typed_seats
 from surgecast.sources.seats import seat_table_conflicts as seat_conflicts
@@ -245,3 +247,120 @@ def rolling_taxi_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed delivered per hour and whether the hour is priced."""
     return reports.hourly_feed_coverage(_taxi(spark, data_dir), _flights(spark, data_dir), _rain(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Landed files and polling
+
+
+def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with name parts, JSON validity and size."""
+    return landing.landed_file_inventory(landing.all_landed(spark, data_dir))
+
+
+def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every landed file: ok or the first rejection reason."""
+    return landing.validate_landed_files(landing.all_landed(spark, data_dir))
+
+
+def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable deliveries as lake rows, one document per line (``python -m surgecast`` also writes them)."""
+    return landing.snapshot_rows(landing.all_landed(spark, data_dir))
+
+
+def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered more than once into a landing folder."""
+    return landing.duplicate_landed_files(landing.all_landed(spark, data_dir))
+
+
+def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed more than an hour after their poll."""
+    return landing.late_landed_files(landing.all_landed(spark, data_dir), 60)
+
+
+def poll_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The poll grid of every feed for the dates the landed data covers."""
+    return polling.poll_schedule(landing.all_landed(spark, data_dir))
+
+
+def poll_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector's request per poll tick."""
+    return polling.poll_requests(polling.poll_schedule(landing.all_landed(spark, data_dir)))
+
+
+def missing_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll ticks without a usable landed snapshot."""
+    return polling.missing_polls(landing.all_landed(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Route plans and places
+
+
+def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "route_plans")
+
+
+def route_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit of every route plan."""
+    return routes.route_visits(_plans(spark, data_dir))
+
+
+def route_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per driver of every route plan."""
+    return routes.route_fleet(_plans(spark, data_dir))
+
+
+def route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per driver and stop, in route order."""
+    return routes.route_stops(_plans(spark, data_dir))
+
+
+def route_stop_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops with their visit's window, duration and load."""
+    return routes.route_stop_details(_plans(spark, data_dir))
+
+
+def route_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per plan."""
+    return routes.route_delivery_totals(_plans(spark, data_dir))
+
+
+def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-plan route report."""
+    return routes.route_report(_plans(spark, data_dir))
+
+
+def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest known address within 0.002 degrees of each distinct airport taxi position."""
+    points = tx.airport_sightings(tx.taxi_positions(_taxi(spark, data_dir)))
+    return places.nearest_place(points, read_table(spark, data_dir, "places"), radius=0.002)
+
+
+# ---------------------------------------------------------------------------
+# Approximate statistics, clustering and forecasting
+
+
+def approx_hourly_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct in-box taxi positions per hour."""
+    return approx.approx_hourly_distinct_points(_taxi(spark, data_dir))
+
+
+def approx_daily_supply_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of in-box sightings per snapshot, per day."""
+    return approx.approx_daily_supply_quantiles(_taxi(spark, data_dir))
+
+
+def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of the feed timestamps' lag behind the poll, per feed and day."""
+    return approx.approx_feed_lag_quantiles(_taxi(spark, data_dir), _rain(spark, data_dir))
+
+
+def taxi_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hotspots of waiting taxis inside the airport box."""
+    return hotspots.taxi_hotspot_clusters(_taxi(spark, data_dir), k=5)
+
+
+def hourly_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour forecast of airport taxi supply and arriving seats."""
+    return forecast.hourly_supply_forecast(hourly_taxi_supply(spark, data_dir), hourly_passengers(spark, data_dir))
