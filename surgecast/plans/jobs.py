@@ -10,13 +10,15 @@ command line (``python -m surgecast``) runs them and writes their outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgecast.operators import flights as fl
 from surgecast.operators import rain as rn
 from surgecast.operators import approx, forecast, hotspots, places, routes
 from surgecast.operators import taxi as tx
-from surgecast.plans import dashboard, pricing, reports
-from surgecast.sources import landing, polling
+from surgecast.plans import dashboard, incremental, pricing, reports
+from surgecast.session import fresh_work_dir
+from surgecast.sources import inference, landing, polling
 from surgecast.sources.landed import read_landed, read_table
 from surgecast.sources.seats import seat_table as typed_seats
 from surgecast.sources.seats import seat_table_conflicts as seat_conflicts
@@ -364,3 +366,48 @@ def taxi_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour forecast of airport taxi supply and arriving seats."""
     return forecast.hourly_supply_forecast(hourly_taxi_supply(spark, data_dir), hourly_passengers(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Stored tables and schema inference (state lives under the session's checkpoint folder)
+
+
+def _first_poll_date(spark: SparkSession, data_dir: str) -> str:
+    row = _taxi(spark, data_dir).where(F.col("polled_at").isNotNull()).agg(
+        F.date_format(F.min("polled_at"), "yyyy-MM-dd").alias("d")).first()
+    return row["d"]
+
+
+def hourly_surcharge_date_range(spark: SparkSession, data_dir: str, from_date: str | None = None,
+                                to_date: str | None = None) -> DataFrame:
+    """Recompute the surcharge for a range of dates (default: the first polled date) and replace them in the store."""
+    from_date = from_date or _first_poll_date(spark, data_dir)
+    to_date = to_date or from_date
+    fresh = incremental.surcharge_for_dates(_taxi(spark, data_dir), _flights(spark, data_dir), _rain(spark, data_dir),
+                                            _seats(spark, data_dir), from_date, to_date)
+    store = fresh_work_dir(spark, "surcharge-store")
+    incremental.replace_dates(spark, store, fresh, from_date, to_date)
+    return fresh
+
+
+def surcharge_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly landed files into a stored surcharge table over three landed_at runs."""
+    taxi, flights, rain = _taxi(spark, data_dir), _flights(spark, data_dir), _rain(spark, data_dir)
+    cutoffs = incremental.landed_cutoffs(spark, [taxi, flights, rain], runs=3)
+    store = fresh_work_dir(spark, "surcharge-merge")
+    return incremental.surcharge_incremental_merge(spark, store, taxi, flights, rain, _seats(spark, data_dir), cutoffs)
+
+
+def flight_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current status per flight, merged batch by batch into a stored table."""
+    flights = _flights(spark, data_dir)
+    cutoffs = incremental.landed_cutoffs(spark, [flights], runs=3)
+    store = fresh_work_dir(spark, "flight-upsert")
+    return incremental.flight_status_upsert(spark, store, flights, cutoffs)
+
+
+def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One merged inferred schema per feed, flattened into field paths and types."""
+    work = fresh_work_dir(spark, "schema-inference")
+    feeds = {"taxi": _taxi(spark, data_dir), "rain": _rain(spark, data_dir), "flight": _flights(spark, data_dir)}
+    return inference.inferred_schema_table(spark, feeds, work)
