@@ -16,12 +16,21 @@ from pyspark.sql import SparkSession
 
 
 def local_session(app: str = "surgecast", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for command-line runs and tests (UI off, adaptive execution on)."""
+    """A session for command-line runs and tests (UI off, adaptive execution on).
+
+    When the launcher already names a master (``spark-submit --master``), that
+    master and its settings are kept; otherwise Spark runs locally on ``cores``.
+    """
+    from pyspark import SparkConf
+
+    builder = SparkSession.builder.appName(app)
+    if not SparkConf().contains("spark.master"):
+        builder = (builder.master(f"local[{cores}]")
+                   .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     builder = (
-        SparkSession.builder.master(f"local[{cores}]").appName(app)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
