@@ -15,6 +15,9 @@ from surgecast.sources.landed import LANDED_COLUMNS, main_array_size, read_lande
 
 FEEDS = tuple(FEED_TABLES)
 
+# Landing times keep their microseconds in the lake's JSON lines.
+LAKE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def all_landed(spark: SparkSession, data_dir: str, feeds=FEEDS) -> DataFrame:
     """Union of the landed-file tables with a ``feed`` column."""
@@ -152,6 +155,7 @@ def land_snapshots(landed: DataFrame, lake_path: str, quarantine_path: str) -> D
     rows = snapshot_rows(landed)
     (rows.repartition("feed", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("timestampNTZFormat", LAKE_TIME_FORMAT)
      .partitionBy("feed", "date").json(lake_path))
     quarantine_rows(landed).write.mode("overwrite").parquet(quarantine_path)
     return rows
@@ -160,4 +164,4 @@ def land_snapshots(landed: DataFrame, lake_path: str, quarantine_path: str) -> D
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """Read the landed lake back: feed, date, file_name, snapshot_id, landed_at, document."""
     schema = "file_name string, snapshot_id string, landed_at timestamp_ntz, document string, feed string, date string"
-    return spark.read.schema(schema).json(lake_path)
+    return spark.read.schema(schema).option("timestampNTZFormat", LAKE_TIME_FORMAT).json(lake_path)
