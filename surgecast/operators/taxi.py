@@ -7,10 +7,11 @@ Every function takes a landed-file table of the taxi feed (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.functions.columns import count_in_box, hour_key, in_box, local_wall_clock
+from surgecast.operators.numbering import number_rows
 from surgecast.settings import AIRPORT_BOX, Box
 from surgecast.sources.landed import parse_documents, taxi_head
 from surgecast.sources.schemas import TAXI_DOC, TAXI_HEAD_DOC
@@ -140,9 +141,10 @@ def parked_taxi_runs(landed: DataFrame, min_polls: int = 5, step_seconds: int =
     Presences are de-duplicated per (position, poll) first.  A run starts
     where the position was absent one step earlier and ends where it is
     absent one step later; both are anti joins keyed by (position, time),
-    so the shuffles spread even a position present in every poll.  Only
-    run boundaries reach the per-position numbering that pairs the k-th
-    start of a position with its k-th end.
+    so the shuffles spread even a position present in every poll.  The k-th
+    start of a position then pairs with its k-th end; the numbering runs per
+    (position, day) with running offsets over days, so even a position seen
+    in a large share of all polls never lands whole in one task.
     """
     docs = taxi_documents(landed).where(F.col("polled_at").isNotNull() & F.col("head").isNotNull())
     points = docs.select(
@@ -161,11 +163,11 @@ def parked_taxi_runs(landed: DataFrame, min_polls: int = 5, step_seconds: int =
     starts = present.join(before, ["lon", "lat", "t"], "left_anti")
     ends = present.join(after, ["lon", "lat", "t"], "left_anti")
 
-    by_pos = Window.partitionBy("lon", "lat").orderBy("t")
-    starts = starts.select("lon", "lat", F.col("t").alias("t_start"), F.col("polled_at").alias("run_start"),
-                           F.row_number().over(by_pos).alias("k"))
-    ends = ends.select("lon", "lat", F.col("t").alias("t_end"), F.col("polled_at").alias("run_end"),
-                       F.row_number().over(by_pos).alias("k"))
+    day = F.floor(F.col("t") / F.lit(86400))
+    starts = number_rows(starts, "t", day, "k", ["lon", "lat"]).select(
+        "lon", "lat", "k", F.col("t").alias("t_start"), F.col("polled_at").alias("run_start"))
+    ends = number_rows(ends, "t", day, "k", ["lon", "lat"]).select(
+        "lon", "lat", "k", F.col("t").alias("t_end"), F.col("polled_at").alias("run_end"))
     runs = starts.join(ends, ["lon", "lat", "k"])
     polls = ((F.col("t_end") - F.col("t_start")) / F.lit(step_seconds) + F.lit(1)).cast("long")
     return runs.select("lon", "lat", "run_start", "run_end", polls.alias("polls")).where(F.col("polls") >= min_polls)
