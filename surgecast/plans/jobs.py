@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, data_dir)`` where ``data_dir`` holds the landed-file
 tables (``taxi_snapshots``, ``rain_snapshots``, ``flight_snapshots``), the
-seat table (``aircraft_seats``) and the reference tables (``route_plans``,
+seat table (``aircraft_seats``) and the lookup tables (``route_plans``,
 ``places``) as Parquet, and returns the job's result as a DataFrame.  The
 command line (``python -m surgecast``) runs them and writes their outputs.
 """
