@@ -23,10 +23,11 @@ def scan_landing_folder(spark: SparkSession, path: str, folder: str, glob: str |
     the others.  The poll time comes from the name, the landing time from
     the file's modification time.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path).select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("path"),
+    # ``wholetext`` must be passed to ``text`` itself: its keyword default would override an option.
+    raw = reader.text(path, wholetext=True).select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("path"),
                                    F.col("_metadata.file_modification_time").alias("mtime"))
     name = base_name("path")
     stem = F.regexp_extract(name, r"^(\d{8}_\d{4,6})\.json$", 1)
