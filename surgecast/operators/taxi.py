@@ -138,10 +138,11 @@ def parked_taxi_runs(landed: DataFrame, min_polls: int = 5, step_seconds: int =
     at each of which p is an in-box sighting of some file polled at that
     time.  Columns: lon, lat, run_start, run_end, polls.
 
-    Presences are de-duplicated per (position, poll) first.  A run starts
-    where the position was absent one step earlier and ends where it is
-    absent one step later; both are anti joins keyed by (position, time),
-    so the shuffles spread even a position present in every poll.  The k-th
+    A run starts where the position was absent one step earlier and ends
+    where it is absent one step later.  Both flags come from one aggregate
+    keyed by (position, time), to which every presence sends a mark for its
+    own tick and its two neighbours, so the shuffle spreads even a position
+    present in every poll.  The k-th
     start of a position then pairs with its k-th end; the numbering runs per
     (position, day) with running offsets over days, so even a position seen
     in a large share of all polls never lands whole in one task.
@@ -155,13 +156,27 @@ def parked_taxi_runs(landed: DataFrame, min_polls: int = 5, step_seconds: int =
     present = points.select(
         F.get("p", 0).alias("lon"), F.get("p", 1).alias("lat"),
         _epoch_seconds("polled_at").alias("t"), "polled_at",
-    ).dropDuplicates(["lon", "lat", "t"])
-
-    keys = present.select("lon", "lat", "t")
-    before = keys.select("lon", "lat", (F.col("t") + F.lit(step_seconds)).alias("t"))
-    after = keys.select("lon", "lat", (F.col("t") - F.lit(step_seconds)).alias("t"))
-    starts = present.join(before, ["lon", "lat", "t"], "left_anti")
-    ends = present.join(after, ["lon", "lat", "t"], "left_anti")
+    )
+    # Each presence marks its own tick and tells the ticks one step before and
+    # after that they have a neighbour; one aggregate keyed by (position, tick)
+    # then says whether a present tick starts and/or ends a run.
+    marks = present.select(
+        "lon", "lat", "polled_at",
+        F.explode(F.array(
+            F.struct(F.col("t").alias("t"), F.lit(1).alias("self"), F.lit(0).alias("prev"), F.lit(0).alias("next")),
+            F.struct((F.col("t") + F.lit(step_seconds)).alias("t"), F.lit(0).alias("self"), F.lit(1).alias("prev"),
+                     F.lit(0).alias("next")),
+            F.struct((F.col("t") - F.lit(step_seconds)).alias("t"), F.lit(0).alias("self"), F.lit(0).alias("prev"),
+                     F.lit(1).alias("next")),
+        )).alias("m"),
+    ).select("lon", "lat", F.col("m.t").alias("t"), "m.self", "m.prev", "m.next",
+             F.when(F.col("m.self") == 1, F.col("polled_at")).alias("polled_at"))
+    ticks = marks.groupBy("lon", "lat", "t").agg(
+        F.max("self").alias("self"), F.max("prev").alias("prev"), F.max("next").alias("next"),
+        F.max("polled_at").alias("polled_at"),
+    ).where(F.col("self") == 1)
+    starts = ticks.where(F.col("prev") == 0)
+    ends = ticks.where(F.col("next") == 0)
 
     day = F.floor(F.col("t") / F.lit(86400))
     starts = number_rows(starts, "t", day, "k", ["lon", "lat"]).select(

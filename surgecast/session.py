@@ -25,7 +25,9 @@ def local_session(app: str = "surgecast", cores: str = "*", shuffle_partitions:
 
     builder = SparkSession.builder.appName(app)
     if not SparkConf().contains("spark.master"):
+        # Local mode runs everything in the driver JVM; whole documents need room in its heap.
         builder = (builder.master(f"local[{cores}]")
+                   .config("spark.driver.memory", "4g")
                    .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     builder = (
         builder
