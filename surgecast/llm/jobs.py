@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.llm.decontamination import contaminated, shared_words
+from surgecast.llm.lexicon import Codec
 from surgecast.llm.quality import quality_rules
 from surgecast.llm.sharding import hilbert_shards
 
@@ -31,3 +34,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = shared_words(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into token ids and decode them again; digests of both stand for the full values."""
+    docs = table(spark, data_dir, "documents")
+    codec = Codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    digest = lambda text: F.sha2(text, 256)
+    return codec.decode(codec.encode(docs)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        digest(F.col("text")).alias("decoded_sha256"))

@@ -1,8 +1,15 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the shared folder, and small model files that workers map into memory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import atexit
+import shutil
+import tempfile
+import uuid
+
+import numpy as np
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
 from surgecast.session import fresh_work_dir
 
@@ -12,3 +19,30 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = f"{fresh_work_dir(frame.sparkSession, purpose)}/table"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class Shipped:
+    """Arrays in one file that Spark copies to every executor and that workers map into memory.
+
+    The file is small whatever the size of the corpus; what grows with the corpus goes into ``stored`` tables.
+    """
+
+    def __init__(self, spark: SparkSession, **arrays: np.ndarray) -> None:
+        self.name = f"arrays-{uuid.uuid4().hex}"
+        self.layout: dict[str, tuple[str, int, tuple[int, ...]]] = {}
+        folder = tempfile.mkdtemp(prefix="surgecast-")
+        path = f"{folder}/{self.name}"
+        with open(path, "wb") as out:
+            for key, values in arrays.items():
+                out.write(b"\0" * (-out.tell() % 8))
+                self.layout[key] = (values.dtype.str, out.tell(), values.shape)
+                out.write(np.ascontiguousarray(values).tobytes())
+            out.write(b"\0" * 8)
+        # Spark serves the file to executors, also to later ones, until the session ends.
+        spark.sparkContext.addFile(path)
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        path = SparkFiles.get(self.name)
+        return {key: np.memmap(path, dtype, "r", at, shape) if np.prod(shape) else np.zeros(shape, dtype)
+                for key, (dtype, at, shape) in self.layout.items()}
