@@ -11,6 +11,10 @@ from surgecast.llm.decontamination import contaminated, shared_words
 from surgecast.llm.lexicon import Codec
 from surgecast.llm.quality import quality_rules
 from surgecast.llm.sharding import hilbert_shards
+from surgecast.llm.storage import stored
+from surgecast.llm.url_filter import judge_urls
+from surgecast.llm.warc import read_archives, write_archives
+from surgecast.session import fresh_work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +48,21 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.decode(codec.encode(docs)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         digest(F.col("text")).alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into WARC archives, read these back and list the records."""
+    pages = table(spark, data_dir, "pages")
+    folder = fresh_work_dir(spark, "archives")
+    records = read_archives(stored(write_archives(pages, folder), "archive-list"), folder)
+    number = lambda name: F.col(name).cast(pages.schema["page_id"].dataType)
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "intact")
+
+
+# Whose pages may be used, by host and start of the path.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the URLs of all pages by the rules."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
