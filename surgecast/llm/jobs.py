@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.llm.decontamination import contaminated, shared_words
+from surgecast.llm.language import LanguageModel
 from surgecast.llm.lexicon import Codec
 from surgecast.llm.quality import quality_rules
 from surgecast.llm.sharding import hilbert_shards
 from surgecast.llm.storage import stored
+from surgecast.llm.toxicity import CUT, ToxicityModel
 from surgecast.llm.url_filter import judge_urls
 from surgecast.llm.warc import read_archives, write_archives
 from surgecast.session import fresh_work_dir
@@ -66,3 +68,21 @@ URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URLs of all pages by the rules."""
     return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def fold(parts: int) -> Column:
+    """A document's part of the table for learning and testing; depends on its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents from their text; a third of them is never learned from."""
+    docs = table(spark, data_dir, "documents")
+    return LanguageModel(docs.where(fold(3) != 1)).predict(docs).select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; labels of a third of them are never learned from."""
+    docs = table(spark, data_dir, "documents")
+    model = ToxicityModel(docs, table(spark, data_dir, "labels").where(fold(3) != 1))
+    return model.score(docs).select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
