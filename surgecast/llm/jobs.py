@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from surgecast.llm.decontamination import contaminated, shared_words
 from surgecast.llm.language import LanguageModel
 from surgecast.llm.lexicon import Codec
+from surgecast.llm.perplexity import KneserNey
 from surgecast.llm.quality import quality_rules
 from surgecast.llm.sharding import hilbert_shards
+from surgecast.llm.similarity import near_duplicates
 from surgecast.llm.storage import stored
 from surgecast.llm.toxicity import CUT, ToxicityModel
 from surgecast.llm.url_filter import judge_urls
@@ -86,3 +88,15 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = ToxicityModel(docs, table(spark, data_dir, "labels").where(fold(3) != 1))
     return model.score(docs).select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose four-word shingles have a similarity of 0.85 or more."""
+    return near_duplicates(table(spark, data_dir, "documents"), 4, (85, 100))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by a model of word pairs that hasn't counted a seventh of them."""
+    docs = table(spark, data_dir, "documents")
+    model = KneserNey(docs.where(fold(7) != 2))
+    return model.score(docs).select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -45,17 +45,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 def describe(docs: DataFrame, size: int) -> DataFrame:
     """For each document the size of its set and two sums that tell sets apart, and the counters in blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts, waiting, number = np.zeros(COUNTERS, np.int64), [], 0
         for batch in batches:
             rows = []
             for own in shingle_sets(batch.column(1), size):
-                counts += np.bincount(own >> np.uint64(44), minlength=COUNTERS).astype(np.uint32) if len(own) > 100_000 else 0
-                if len(own) <= 100_000:
-                    np.add.at(counts, own >> np.uint64(44), 1)
+                waiting.append(own)
+                number += len(own)
+                if number > COUNTERS:
+                    counts += np.bincount(np.concatenate(waiting) >> np.uint64(44), minlength=COUNTERS)
+                    waiting, number = [], 0
                 rows.append((len(own), mix(own).sum(dtype=np.uint64), mix(own ^ np.uint64(0xABCDEF)).sum(dtype=np.uint64)))
             n, x, y = (np.array(c, t) for c, t in zip(zip(*rows), (np.int64, np.uint64, np.uint64), strict=True)) if rows else (np.zeros(0, np.int64),) * 3
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(x.view(np.int64)), pa.array(y.view(np.int64)), pa.nulls(len(n), pa.binary())], ["id", "n", "x", "y", "counts"])
-        blocks = [counts[i:i + BLOCK].tobytes() for i in range(0, COUNTERS, BLOCK)]
+        if waiting:
+            counts += np.bincount(np.concatenate(waiting) >> np.uint64(44), minlength=COUNTERS)
+        blocks = [counts[i:i + BLOCK].astype(np.uint32).tobytes() for i in range(0, COUNTERS, BLOCK)]
         yield pa.RecordBatch.from_pydict({"id": pa.nulls(len(blocks), pa.int64()), "n": np.arange(len(blocks)), "x": pa.nulls(len(blocks), pa.int64()), "y": pa.nulls(len(blocks), pa.int64()), "counts": blocks})
 
     return docs.mapInArrow(run, "id long, n long, x long, y long, counts binary")

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 import numpy as np
+from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,3 +47,34 @@ class Shipped:
         path = SparkFiles.get(self.name)
         return {key: np.memmap(path, dtype, "r", at, shape) if np.prod(shape) else np.zeros(shape, dtype)
                 for key, (dtype, at, shape) in self.layout.items()}
+
+
+class ArrayFolder:
+    """Arrays that tasks write into a shared folder and others map into memory.
+
+    Where the folder isn't a local or mounted one, a worker copies a file into its own temporary folder first and
+    gives the space back when it is done with the array.
+    """
+
+    def __init__(self, address: str) -> None:
+        self.address = address
+
+    def write(self, name: str, values: np.ndarray) -> None:
+        """A task that runs again replaces its file by an equal one."""
+        store, root = fs.FileSystem.from_uri(self.address)
+        draft = f"{root}/{name}-{uuid.uuid4().hex}"
+        with store.open_output_stream(draft) as out:
+            out.write(np.ascontiguousarray(values).data.cast("B") if values.size else b"")
+        store.move(draft, f"{root}/{name}")
+
+    def read(self, name: str, dtype: type) -> np.ndarray:
+        store, root = fs.FileSystem.from_uri(self.address)
+        path = f"{root}/{name}"
+        if not store.get_file_info(path).size:
+            return np.zeros(0, dtype)
+        if isinstance(store, fs.LocalFileSystem):
+            return np.memmap(path, dtype, "r")
+        with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(path) as file:
+            shutil.copyfileobj(file, copy, 1 << 20)
+            copy.flush()
+            return np.memmap(copy.name, dtype, "r")
