@@ -17,13 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgecast.llm.counting import PACKED, Counter, Lookup, add_up, by_part
 from surgecast.llm.graph import components
 from surgecast.llm.hashing import mix, run_hashes, word_hashes
-from surgecast.llm.storage import Shipped, stored
-
-# Counters of how common shingles are, by the top bits of their hash. Only speed depends on them.
-COUNTERS = 1 << 20
-BLOCK = 1 << 13
+from surgecast.llm.storage import ArrayFolder, stored
+from surgecast.session import fresh_work_dir
 
 # Shingles that one task joins at once. Larger regions are cut into blocks, and every two blocks are joined.
 REGION = 4_000_000
@@ -43,60 +41,78 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """For each document the size of its set and two sums that tell sets apart, and the counters in blocks."""
+    """For each document the size of its set and two sums that tell sets apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, waiting, number = np.zeros(COUNTERS, np.int64), [], 0
-        for batch in batches:
-            rows = []
-            for own in shingle_sets(batch.column(1), size):
-                waiting.append(own)
-                number += len(own)
-                if number > COUNTERS:
-                    counts += np.bincount(np.concatenate(waiting) >> np.uint64(44), minlength=COUNTERS)
-                    waiting, number = [], 0
-                rows.append((len(own), mix(own).sum(dtype=np.uint64), mix(own ^ np.uint64(0xABCDEF)).sum(dtype=np.uint64)))
-            n, x, y = (np.array(c, t) for c, t in zip(zip(*rows), (np.int64, np.uint64, np.uint64), strict=True)) if rows else (np.zeros(0, np.int64),) * 3
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(x.view(np.int64)), pa.array(y.view(np.int64)), pa.nulls(len(n), pa.binary())], ["id", "n", "x", "y", "counts"])
-        if waiting:
-            counts += np.bincount(np.concatenate(waiting) >> np.uint64(44), minlength=COUNTERS)
-        blocks = [counts[i:i + BLOCK].astype(np.uint32).tobytes() for i in range(0, COUNTERS, BLOCK)]
-        yield pa.RecordBatch.from_pydict({"id": pa.nulls(len(blocks), pa.int64()), "n": np.arange(len(blocks)), "x": pa.nulls(len(blocks), pa.int64()), "y": pa.nulls(len(blocks), pa.int64()), "counts": blocks})
-
-    return docs.mapInArrow(run, "id long, n long, x long, y long, counts binary")
-
-
-def commonness(described: DataFrame) -> np.ndarray:
-    """The power of two below each counter's total; as many bytes as there are counters, whatever the corpus."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float64)
-        for block, counts in total.items():
-            yield pa.RecordBatch.from_pydict({"block": [block], "level": [np.log2(counts + 1).astype(np.uint8).tobytes()]})
+            rows = [(len(own), mix(own).sum(dtype=np.uint64), mix(own ^ np.uint64(0xABCDEF)).sum(dtype=np.uint64)) for own in shingle_sets(batch.column(1), size)]
+            n, x, y = (pa.array(np.array(c, np.uint64).view(np.int64)) for c in zip(*rows)) if rows else [pa.array([], pa.int64())] * 3
+            yield pa.RecordBatch.from_arrays([batch.column(0), n, x, y], ["id", "n", "x", "y"])
+
+    return docs.mapInArrow(run, "id long, n long, x long, y long")
 
-    rows = described.where("counts is not null").select("n", "counts").repartition("n").mapInArrow(add, "block long, level binary").collect()
-    levels = np.zeros(COUNTERS, np.uint8)
-    for r in rows:
-        levels[r.block * BLOCK:(r.block + 1) * BLOCK] = np.frombuffer(r.level, np.uint8)
-    return levels
 
+def shared_shingles(docs: DataFrame, size: int) -> Lookup:
+    """All shingles that at least two documents have, with the number of these documents up to 255."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folder = ArrayFolder(fresh_work_dir(docs.sparkSession, "shingles"))
 
-def rare_shingles(docs: DataFrame, levels: Shipped, size: int, share: tuple[int, int]) -> DataFrame:
-    """As many of each document's rarest shingles as are needed to share one with every near duplicate."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = Counter(parts)
+        for batch in batches:
+            for sets in together(shingle_sets(batch.column(0), size)):
+                yield from counter.add(np.concatenate(sets))
+        yield from counter.flush()
+
+    def keep(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        key, number = add_up([np.frombuffer(k, np.uint64) for k in keys], [np.frombuffer(c, np.uint32).astype(np.int64) for c in counts])
+        several = number > 1
+        folder.write(f"shingle-keys-{part}", key[several])
+        folder.write(f"shingle-counts-{part}", np.minimum(number[several], 255).astype(np.uint8))
+        yield pa.RecordBatch.from_pydict({"part": [part], "size": [int(several.sum())]})
+
+    sizes = [0] * parts
+    for r in by_part(docs.select("text").mapInArrow(count, PACKED), keep, "part long, size long").collect():
+        sizes[r.part] = r["size"]
+    return Lookup(folder, "shingle", sizes)
+
+
+def together(sets: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Lists of sets with about a million shingles each."""
+    held, number = [], 0
+    for own in sets:
+        held.append(own)
+        number += len(own)
+        if number > 1_000_000:
+            yield held
+            held, number = [], 0
+    if held:
+        yield held
+
+
+def rare_shingles(docs: DataFrame, shared: Lookup, size: int, share: tuple[int, int]) -> DataFrame:
+    """As many of each document's rarest shingles as it takes to share one with every near duplicate.
+
+    Those that no other document has are left out, so most documents without a near duplicate give no rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = np.array(levels.arrays()["levels"]).astype(np.uint64)
         for batch in batches:
-            found = []
-            for own in shingle_sets(batch.column(1), size):
-                need = len(own) - -(-share[0] * len(own) // share[1]) + 1 if len(own) else 0
-                ranked = level[own >> np.uint64(44)] << np.uint64(57) | own >> np.uint64(7)
-                found.append(np.partition(ranked, need - 1)[:need] if need else ranked)
-            at = np.append(0, np.cumsum([len(f) for f in found]))
-            tokens = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens.view(np.int64)))], ["id", "tokens"])
-
-    return docs.mapInArrow(run, "id long, tokens array<long>")
+            first = 0
+            for sets in together(shingle_sets(batch.column(1), size)):
+                distinct, back = np.unique(np.concatenate(sets), return_inverse=True)
+                number = shared.take("counts", np.uint8, shared.find(distinct)).astype(np.uint64)
+                ranked = (number << np.uint64(56) | distinct >> np.uint64(8))[back]
+                ends = np.append(0, np.cumsum([len(s) for s in sets]))
+                found = []
+                for a, b in zip(ends, ends[1:]):
+                    need = b - a - -(-share[0] * (b - a) // share[1]) + 1
+                    rare = np.partition(ranked[a:b], need - 1)[:need] if b > a else ranked[a:b]
+                    found.append(rare[rare >> np.uint64(56) > 0])
+                tokens = np.concatenate(found)
+                names = batch.column(0).slice(first, len(sets)).take(pa.array(np.repeat(np.arange(len(sets)), [len(f) for f in found])))
+                yield pa.RecordBatch.from_arrays([names, pa.array(tokens.view(np.int64))], ["id", "token"])
+                first += len(sets)
+
+    return docs.mapInArrow(run, "id long, token long")
 
 
 def neighbours(tokens: DataFrame, share: tuple[int, int]) -> DataFrame:
@@ -212,13 +228,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (80
     """
     slim = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     described = stored(describe(slim, size), "sets")
-    own = described.where("counts is null").select("id", "n", "x", "y")
-    same = own.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("first"))
-    named = stored(own.join(same, ["n", "x", "y"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "firsts")
+    same = described.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("first"))
+    named = stored(described.join(same, ["n", "x", "y"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "firsts")
     single = named.where("id = first and n > 0").select("id", "n").distinct()
 
-    levels = Shipped(docs.sparkSession, levels=commonness(described))
-    rare = rare_shingles(slim, levels, size, share).join(single, "id").select("id", "n", F.explode("tokens").alias("token"))
+    rare = rare_shingles(slim, shared_shingles(slim, size), size, share).join(single, "id")
     near = components(neighbours(rare, share))
     regions = stored(near.union(near.select("root", "root").distinct()).toDF("id", "region").join(single, "id"), "regions")
 
