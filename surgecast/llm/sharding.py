@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surgecast.llm.storage import stored
+
 
 def ordered_number(column: Column, kind: T.DataType) -> Column:
     """A number that orders like the column; text counts by its first six bytes."""
@@ -73,6 +75,8 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int = 16,
         F.col(key), (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
         hilbert_index(axes, bits).alias("curve"), F.xxhash64(body).alias("by_text"), F.xxhash64(F.col(key), F.lit(1)).alias("by_key"),
     ).withColumns({"near": F.pmod("by_text", F.lit(spread)), "part": F.pmod("by_key", F.lit(spread))})
+    # Counting and placing both read these few numbers of each row, not the texts again.
+    rows = stored(rows, "curve")
     parts = ["curve", "near", "part"]
     counts = rows.groupBy(*parts).count()
     before = lambda window: F.sum("count").over(window) - F.col("count")
