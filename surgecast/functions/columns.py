@@ -31,11 +31,14 @@ def is_valid_json(content="content") -> Column:
 
     The text is wrapped in brackets and must form an array of length one, so
     truncated documents, trailing garbage and two concatenated documents are
-    all rejected.  The check tokenizes the text in the JVM without building
-    any value, which makes it cheap next to the parse that follows it.
+    all rejected.  A closing bracket too many could end that array early, so
+    the text must also stand as one member of an object whose next member is
+    still found.  Both checks tokenize the text in the JVM without building
+    any value, which makes them cheap next to the parse that follows.
     """
     n = F.json_array_length(F.concat(F.lit("["), _col(content), F.lit("]")))
-    return F.coalesce(n == 1, F.lit(False))
+    member = F.from_json(F.concat(F.lit('{"v":'), _col(content), F.lit(',"w":0}')), "w int", {"allowSingleQuotes": "false"})
+    return F.coalesce((n == 1) & (member["w"] == 0), F.lit(False))
 
 
 def base_name(file_name="file_name") -> Column:
@@ -85,21 +88,30 @@ def hour_of_key(date_hour="date_hour") -> Column:
 
 def hour_key_to_timestamp(date_hour="date_hour") -> Column:
     """Read an hour key as a wall-clock ``timestamp_ntz``."""
-    return F.to_timestamp_ntz(_col(date_hour), F.lit("yyyy-MM-dd'T'HH"))
+    return F.concat(_col(date_hour), F.lit(":00:00")).try_cast("timestamp_ntz")
+
+
+def clock_text(ts) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-ddTHH:mm:ss``.
+
+    Date patterns would convert through the session time zone and skip the hour that summer time leaves out.
+    """
+    return F.replace(F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19), F.lit(" "), F.lit("T"))
 
 
 def timestamp_to_hour_key(ts) -> Column:
     """Format a ``timestamp_ntz`` as an hour key."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH")
+    return F.substring(clock_text(ts), 1, 13)
 
 
 def local_wall_clock(ts_text) -> Column:
     """Read the first 19 characters (yyyy-MM-ddTHH:mm:ss) of a feed timestamp.
 
     The result is a ``timestamp_ntz``: the offset is ignored, so the value is
-    the local wall-clock time the feed printed.
+    the local wall-clock time the feed printed; an unreadable one gives null.
     """
-    return F.to_timestamp_ntz(F.substring(_col(ts_text), 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    text = F.substring(_col(ts_text), 1, 19)
+    return F.when(F.length(text) == 19, text.try_cast("timestamp_ntz"))
 
 
 # ---------------------------------------------------------------------------

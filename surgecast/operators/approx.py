@@ -58,7 +58,7 @@ def approx_feed_lag_quantiles(taxi: DataFrame, rain: DataFrame, accuracy: int =
     """Per (feed, poll date): files and the 50th and 95th percentile of the feed's lag in seconds."""
     lags = feed_lags(taxi, rain)
     q = F.percentile_approx("lag_s", [0.5, 0.95], accuracy)
-    agg = lags.groupBy("feed", F.date_format("polled_at", "yyyy-MM-dd").alias("date")).agg(
+    agg = lags.groupBy("feed", F.to_date("polled_at").cast("string").alias("date")).agg(
         F.count(F.lit(1)).cast("long").alias("files"), q.alias("q"))
     return agg.select("feed", "date", "files", F.col("q")[0].cast("double").alias("p50_lag_s"),
                       F.col("q")[1].cast("double").alias("p95_lag_s"))

@@ -54,13 +54,11 @@ def forecast_series(series: DataFrame, value: str, reg_param: float = 0.1) -> Da
     cols = ["lag_1", "lag_2", "lag_24", "hod_sin", "hod_cos"]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     train = assembled.where(F.col("actual").isNotNull())
-    try:
-        model = LinearRegression(featuresCol="features", labelCol="actual", predictionCol="predicted",
-                                 solver="normal", regParam=reg_param).fit(train)
-        scored = model.transform(assembled)
-    except Exception:
-        # Too few hours to fit: fall back to persistence (the previous hour).
-        scored = assembled.withColumn("predicted", F.col("lag_1"))
+    if train.isEmpty():
+        raise ValueError(f"{value} needs two hours in a row to learn a forecast from")
+    model = LinearRegression(featuresCol="features", labelCol="actual", predictionCol="predicted",
+                             solver="normal", regParam=reg_param).fit(train)
+    scored = model.transform(assembled)
     return scored.select("date_hour", "actual", F.greatest(F.col("predicted"), F.lit(0.0)).alias("predicted"))
 
 

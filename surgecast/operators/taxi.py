@@ -73,7 +73,7 @@ def hourly_taxi_supply(landed: DataFrame, box: Box = AIRPORT_BOX) -> DataFrame:
     the shuffle, so a stale document repeated across many polls collapses to
     one partial row per task.
     """
-    per_doc = sightings_per_snapshot(landed, box).where(F.col("in_box") > 0)
+    per_doc = sightings_per_snapshot(landed, box).where((F.col("in_box") > 0) & F.col("date_hour").isNotNull())
     return per_doc.groupBy("date_hour").agg(F.sum("in_box").cast("long").alias("nb_taxi"))
 
 

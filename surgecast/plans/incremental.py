@@ -2,15 +2,17 @@
 
 Stored tables live in a folder the caller names (on a cluster, a sub-folder
 of the shared checkpoint folder).  Every write goes to a new version folder
-and a small marker table records which version is current and how far the
-input has been processed, so a run that stops half way leaves the previous
-version in force and a rerun neither skips nor double counts input.
+and a small table of commits, which only grows, records which version is
+current and how far the input has been processed, so a run that stops half way
+leaves the previous version in force and a rerun neither skips nor double
+counts input.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,28 +31,32 @@ def ntz_literal(value) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _marker_path(store: str) -> str:
-    return f"{store}/_current"
+_COMMIT_SCHEMA = "number bigint, version string, progress timestamp_ntz"
+
+
+def _commits(store: str) -> str:
+    return f"{store}/commits"
 
 
 def read_marker(spark: SparkSession, store: str) -> dict | None:
-    """The current version and progress of a stored table, or None before the first run."""
+    """The last commit of a stored table, or None before the first run; any failure to read it is raised."""
     try:
-        rows = spark.read.parquet(_marker_path(store)).collect()
-    except Exception:
-        return None
-    if not rows:
+        last = spark.read.schema(_COMMIT_SCHEMA).parquet(_commits(store)).orderBy(F.desc("number")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0].asDict()
+    return last.asDict() if last else None
 
 
 def commit_version(spark: SparkSession, store: str, df: DataFrame, progress) -> str:
-    """Write ``df`` as a new version and then point the marker at it (the marker write is the commit)."""
+    """Write ``df`` as a new version and then add the commit that makes it current; nothing is overwritten."""
+    last = read_marker(spark, store)
     version = uuid.uuid4().hex
     path = f"{store}/v={version}"
     df.write.mode("errorifexists").parquet(path)
-    marker = spark.createDataFrame([(version, progress)], "version string, progress timestamp_ntz")
-    marker.coalesce(1).write.mode("overwrite").parquet(_marker_path(store))
+    commit = spark.createDataFrame([(last["number"] + 1 if last else 0, version, progress)], _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(_commits(store))
     return path
 
 
@@ -183,11 +189,14 @@ def upsert_flight_batch(spark: SparkSession, store: str, flights_batch: DataFram
     The stored rows and the batch's observations are unioned and reduced
     with the same latest-wins rule, so the final table does not depend on
     how rows were split into batches.  The marker records ``progress``
-    (the batch's last landed_at); a batch at or before it is skipped.
+    (the batch's last landed_at); rows that landed at or before the stored
+    progress are in the table already and are left out.
     """
     marker = read_marker(spark, store)
     if marker is not None and marker["progress"] is not None and progress is not None and marker["progress"] >= progress:
         return read_current(spark, store, _FLIGHT_SCHEMA)
+    if marker is not None and marker["progress"] is not None:
+        flights_batch = flights_batch.where(F.col("landed_at") > ntz_literal(marker["progress"]))
     obs = flight_observations(flights_batch).withColumn("n", F.lit(1).cast("long"))
     current = read_current(spark, store, _FLIGHT_SCHEMA).withColumnRenamed("sightings", "n")
     both = current.select(*obs.columns).unionByName(obs)
@@ -200,14 +209,9 @@ def flight_status_upsert(spark: SparkSession, store: str, flights: DataFrame, ba
 
     Returns carrier_code, flight_number, published_arrival, status, arrival_time, polled_at, sightings.
     """
-    previous = None
     result = None
     for cutoff in sorted(batches):
-        batch = flights.where(F.col("landed_at") <= ntz_literal(cutoff))
-        if previous is not None:
-            batch = batch.where(F.col("landed_at") > ntz_literal(previous))
-        result = upsert_flight_batch(spark, store, batch, cutoff)
-        previous = cutoff
+        result = upsert_flight_batch(spark, store, flights.where(F.col("landed_at") <= ntz_literal(cutoff)), cutoff)
     if result is None:
         result = read_current(spark, store, _FLIGHT_SCHEMA)
     return result.select(*FLIGHT_KEY, "status", "arrival_time", "polled_at", "sightings")

@@ -266,8 +266,10 @@ def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable deliveries as lake rows, one document per line (``python -m surgecast`` also writes them)."""
-    return landing.snapshot_rows(landing.all_landed(spark, data_dir))
+    """Land usable deliveries in a lake, one document per line, quarantine the rest, and return what was landed."""
+    work = fresh_work_dir(spark, "landing")
+    landing.land_snapshots(landing.all_landed(spark, data_dir), f"{work}/lake", f"{work}/quarantine")
+    return landing.read_lake(spark, f"{work}/lake")
 
 
 def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +376,7 @@ def hourly_supply_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_poll_date(spark: SparkSession, data_dir: str) -> str:
     row = _taxi(spark, data_dir).where(F.col("polled_at").isNotNull()).agg(
-        F.date_format(F.min("polled_at"), "yyyy-MM-dd").alias("d")).first()
+        F.to_date(F.min("polled_at")).cast("string").alias("d")).first()
     return row["d"]
 
 

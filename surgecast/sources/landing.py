@@ -6,6 +6,8 @@ three landed-file tables with a ``feed`` column.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ FEEDS = tuple(FEED_TABLES)
 # Landing times keep their microseconds in the lake's JSON lines.
 LAKE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Files that the deliveries of one feed, date and run are spread over at most.
+FILES_PER_DATE = 4
+
 
 def all_landed(spark: SparkSession, data_dir: str, feeds=FEEDS) -> DataFrame:
     """Union of the landed-file tables with a ``feed`` column."""
@@ -144,24 +149,30 @@ def quarantine_rows(landed: DataFrame) -> DataFrame:
     return landed.select("feed", "file_name", "landed_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def land_snapshots(landed: DataFrame, lake_path: str, quarantine_path: str) -> DataFrame:
+def land_snapshots(landed: DataFrame, lake_path: str, quarantine_path: str, run: str | None = None) -> DataFrame:
     """Write usable deliveries under ``feed=/date=`` folders, one document per line, and quarantine the rest.
 
-    The lake is written with dynamic partition overwrite: a run replaces
-    exactly the (feed, date) folders it touches with every delivery of those
-    dates, so rerunning after a stop lands each delivery exactly once.
-    Returns the landed rows.
+    Every run adds to what earlier runs have landed: its files lie in a folder
+    named for it below each date.  A run that is repeated under its name after
+    a stop replaces its own files only, so each delivery is there exactly once.
+    The name defaults to the span of the deliveries' landing times and their
+    number.  Returns the landed rows.
     """
+    if run is None:
+        span = landed.agg(F.min("landed_at").cast("string"), F.max("landed_at").cast("string"), F.count("*").cast("string")).first()
+        run = "_".join(re.sub("[^0-9]", "", x or "") for x in span)
     rows = snapshot_rows(landed)
-    (rows.repartition("feed", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("timestampNTZFormat", LAKE_TIME_FORMAT)
-     .partitionBy("feed", "date").json(lake_path))
-    quarantine_rows(landed).write.mode("overwrite").parquet(quarantine_path)
+    replace_own = {"partitionOverwriteMode": "dynamic", "timestampNTZFormat": LAKE_TIME_FORMAT}
+    parts = F.pmod(F.xxhash64("file_name", "landed_at"), F.lit(FILES_PER_DATE))
+    (rows.withColumn("run", F.concat(F.lit("r"), F.lit(run))).repartition("feed", "date", parts)
+     .write.mode("overwrite").options(**replace_own).partitionBy("feed", "date", "run").json(lake_path))
+    (quarantine_rows(landed).withColumn("run", F.concat(F.lit("r"), F.lit(run)))
+     .write.mode("overwrite").options(**replace_own).partitionBy("run").parquet(quarantine_path))
     return rows
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """Read the landed lake back: feed, date, file_name, snapshot_id, landed_at, document."""
     schema = "file_name string, snapshot_id string, landed_at timestamp_ntz, document string, feed string, date string"
-    return spark.read.schema(schema).option("timestampNTZFormat", LAKE_TIME_FORMAT).json(lake_path)
+    lake = spark.read.schema(schema).option("timestampNTZFormat", LAKE_TIME_FORMAT).json(lake_path)
+    return lake.select("feed", "file_name", "snapshot_id", "date", "landed_at", "document")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.functions.columns import is_json_name, is_valid_json
+from surgecast.functions.columns import clock_text, is_json_name, is_valid_json
 from surgecast.settings import FEED_FOLDERS, POLL_SECONDS
 from surgecast.sources.landed import main_array_size
 
@@ -55,7 +55,9 @@ def expected_file(feed="feed", tick="tick") -> F.Column:
     t = F.col(tick) if isinstance(tick, str) else tick
     stamp = F.lit(None).cast("string")
     for name, pattern in FILE_TIME_FORMATS.items():
-        stamp = F.when(f == F.lit(name), F.date_format(t, pattern)).otherwise(stamp)
+        digits = F.regexp_replace(clock_text(t), "[^0-9]", "")
+        named = F.concat(F.left(digits, F.lit(8)), F.lit("_"), F.substring(digits, 9, len(pattern) - len("yyyyMMdd_")))
+        stamp = F.when(f == F.lit(name), named).otherwise(stamp)
     return F.concat(_per_feed(f, FEED_FOLDERS).cast("string"), stamp, F.lit(".json"))
 
 
@@ -69,7 +71,7 @@ def poll_requests(schedule: DataFrame) -> DataFrame:
     flight = F.concat_ws("/", F.year(t).cast("string"), F.month(t).cast("string"),
                          F.dayofmonth(t).cast("string"), F.hour(t).cast("string"))
     request = F.when(F.col("feed") == F.lit("flight"), F.concat(flight, F.lit("?utc=false&numHours=6"))) \
-        .otherwise(F.concat(F.lit("date_time="), F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")))
+        .otherwise(F.concat(F.lit("date_time="), clock_text(t)))
     return schedule.select("feed", "tick", request.alias("request"))
 
 

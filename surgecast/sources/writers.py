@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# CSV options that keep values as they are, with their leading and trailing blanks.
+EXACT_CSV = {"header": True, "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """One CSV file with a header row, columns in the DataFrame's order, nulls as empty fields.
@@ -13,20 +16,20 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     outputs too large for one file.
     """
     out = df.orderBy(*order_by) if order_by else df
-    (out.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+    out.coalesce(1).write.mode("overwrite").options(**EXACT_CSV, emptyValue="").csv(path)
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """A CSV folder (one part file per task, each with a header row)."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
 
 
 def write_result(df: DataFrame, path: str, csv_path: str | None = None, order_by: list[str] | None = None) -> None:
     """Store a result table as Parquet and, when asked, a CSV copy readable by column position."""
     df.write.mode("overwrite").parquet(path)
     if csv_path:
-        write_single_csv(df, csv_path, order_by)
+        # The stored result, so that the plan runs once.
+        write_single_csv(df.sparkSession.read.schema(df.schema).parquet(path), csv_path, order_by)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
