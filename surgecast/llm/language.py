@@ -67,9 +67,9 @@ def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return x / max(np.sqrt(x @ x), 1e-9)
 
 
-def train(rows: list[np.ndarray], labels: np.ndarray, classes: int, rounds: int = 4, rate: float = 0.5,
+def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, rounds: int = 4, rate: float = 0.5,
           sparse: float = 0.02, ridge: float = 0.01, seed: int = 1) -> np.ndarray:
-    """Weights by bucket and class: each row updates only the buckets that it has."""
+    """Weights by bucket and class. A row is its buckets and their values, and updates only these."""
     gradient, squares = np.zeros((BUCKETS, classes)), np.zeros((BUCKETS, classes))
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -79,8 +79,8 @@ def train(rows: list[np.ndarray], labels: np.ndarray, classes: int, rounds: int
     order = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in order.permutation(len(rows)):
-            at = np.flatnonzero(rows[i])
-            x, w = rows[i][at], weights(at)
+            at, x = rows[i]
+            w = weights(at)
             error = softmax(x @ w)
             error[labels[i]] -= 1
             g = np.outer(x, error)
@@ -113,19 +113,19 @@ class LanguageModel:
                     yield pa.RecordBatch.from_pydict({"lang": [lang], "at": [at.astype(np.int32)], "n": [counts[at].astype(np.int32)]})
 
         chosen = labelled_sample(labelled, "lang", "id", per_language).select("lang", "text")
-        sample = chosen.mapInArrow(count, "lang string, at array<int>, n array<int>").collect()
-        self.languages = sorted({r.lang for r in sample})
+        sample = chosen.mapInArrow(count, "lang string, at array<int>, n array<int>").toArrow()
+        langs = sample.column("lang").to_pylist()
+        self.languages = sorted(set(langs))
         rows = []
-        for r in sample:
-            dense = np.zeros(BUCKETS)
-            dense[r.at] = r.n
-            rows.append(weigh(dense, idf).astype(np.float32))
-        labels = np.array([self.languages.index(r.lang) for r in sample], int)
+        for at, n in zip(sample.column("at"), sample.column("n"), strict=True):
+            at = at.values.to_numpy()
+            rows.append((at, weigh(n.values.to_numpy(), idf[at])))
+        labels = np.array([self.languages.index(x) for x in langs], int)
         apart = np.arange(len(rows)) % 5 == 4
         weights = train([r for r, a in zip(rows, apart, strict=True) if not a], labels[~apart], max(len(self.languages), 1))
         self.temperature = 1.0
         if apart.any():
-            raw, own = np.stack([r for r, a in zip(rows, apart, strict=True) if a]) @ weights, labels[apart]
+            raw, own = np.stack([x @ weights[at] for (at, x), a in zip(rows, apart, strict=True) if a]), labels[apart]
             loss = lambda t: -np.log(softmax(raw / t)[np.arange(len(own)), own] + 1e-12).mean()
             self.temperature = float(min(np.geomspace(0.05, 5, 60), key=loss))
         self.model = Shipped(labelled.sparkSession, weights=weights / self.temperature, idf=idf)

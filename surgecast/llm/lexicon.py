@@ -133,7 +133,9 @@ def compile_words(words: list[bytes]) -> dict[str, np.ndarray]:
             parent, label = path.pop()
             state = arcs[parent][label]
             size[state] = final[state] + sum(size[t] for t in arcs[state].values())
-            arcs[parent][label] = equal.setdefault((final[state], *arcs[state].items()), state)
+            arcs[parent][label] = same = equal.setdefault((final[state], *arcs[state].items()), state)
+            if same != state:
+                arcs[state] = None
 
     path: list[tuple[int, int]] = []
     before = b""
