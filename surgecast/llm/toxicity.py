@@ -106,14 +106,14 @@ def best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
 
 
 class ToxicityModel:
-    """Learns from labelled texts: about ``per_label`` toxic and as many other ones.
+    """Learns from labelled texts: at most about ``per_label`` toxic and as many other ones.
 
     ``labels`` has the key and the label (1 is toxic, null is left out), ``docs`` the text and its language. A fifth of
     the sample sets the cut of the scores and, for languages with at least ``least`` toxic and other rows in it, a
     threshold of their own.
     """
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", label: str = "toxic", per_label: int = 2500, least: int = 10) -> None:
+    def __init__(self, docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", label: str = "toxic", per_label: int = 10_000, least: int = 10) -> None:
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 words, at = word_hashes(batch.column(2))
