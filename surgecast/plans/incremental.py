@@ -16,10 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.functions.columns import date_of_hour, hour_key
+from surgecast.functions.columns import date_of_hour
 from surgecast.operators.flights import arrival_time, flight_statuses
-from surgecast.operators.rain import rain_documents
-from surgecast.operators.taxi import taxi_documents
+from surgecast.plans.hourly_state import STATE_SCHEMA, add_up, hourly_contributions, surcharge_from_totals
 from surgecast.plans.pricing import SURCHARGE_COLUMNS, hourly_surcharge
 
 # ---------------------------------------------------------------------------
@@ -102,40 +101,38 @@ _SURCHARGE_SCHEMA = "date_hour string, nb_taxi bigint, nb_passenger bigint, rain
 # Incremental merge of newly landed files
 
 
-def touched_hours(taxi: DataFrame, flights: DataFrame, rain: DataFrame) -> DataFrame:
-    """Hours that the given landed rows can change (from each document's own timestamps)."""
-    t = taxi_documents(taxi, with_points=False).select("date_hour")
-    f = flight_statuses(flights).select(hour_key(arrival_time(F.col("f"))).alias("date_hour"))
-    r = rain_documents(rain).select("date_hour")
-    return t.unionByName(f).unionByName(r).where(F.col("date_hour").isNotNull()).distinct()
+def add_new_files(spark: SparkSession, store: str, taxi: DataFrame, flights: DataFrame, rain: DataFrame,
+                  seats: DataFrame, cutoff) -> DataFrame:
+    """Add the rows landed after the stored progress and up to ``cutoff`` to the stored hourly state.
 
-
-def merge_new_files(spark: SparkSession, store: str, taxi: DataFrame, flights: DataFrame, rain: DataFrame,
-                    seats: DataFrame, cutoff) -> DataFrame:
-    """One incremental run: fold rows landed after the stored progress and up to ``cutoff`` into the table.
-
-    Every hour touched by the new rows is recomputed from all rows landed up
-    to ``cutoff`` and replaced; new hours are inserted; untouched hours stay.
-    The marker records ``cutoff``; rerunning the same cutoff is a no-op.
+    Only these rows are read: everything earlier is in the state already. The state has one row per hour and landing
+    date, so rewriting it costs little. Running the same cutoff again changes nothing. Returns the state.
     """
     marker = read_marker(spark, store)
-    previous = marker["progress"] if marker else None
-    if previous is not None and previous >= cutoff:
-        return read_current(spark, store, _SURCHARGE_SCHEMA)
+    since = marker["progress"] if marker else None
+    if since is None or since < cutoff:
+        def new(df: DataFrame) -> DataFrame:
+            df = df.where(F.col("landed_at") <= ntz_literal(cutoff))
+            return df if since is None else df.where(F.col("landed_at") > ntz_literal(since))
 
-    def upto(df: DataFrame) -> DataFrame:
-        return df.where(F.col("landed_at") <= ntz_literal(cutoff))
+        fresh = hourly_contributions(new(taxi), new(flights), new(rain), seats)
+        state = read_current(spark, store, STATE_SCHEMA).unionByName(add_up(fresh, "date_hour", "landed_on"))
+        commit_version(spark, store, add_up(state, "date_hour", "landed_on"), cutoff)
+    return read_current(spark, store, STATE_SCHEMA)
 
-    def new(df: DataFrame) -> DataFrame:
-        df = upto(df)
-        return df if previous is None else df.where(F.col("landed_at") > ntz_literal(previous))
 
-    hours = touched_hours(new(taxi), new(flights), new(rain))
-    recomputed = hourly_surcharge(upto(taxi), upto(flights), upto(rain), seats).join(hours, "date_hour", "left_semi")
-    current = read_current(spark, store, _SURCHARGE_SCHEMA)
-    kept = current.join(hours, "date_hour", "left_anti")
-    commit_version(spark, store, kept.unionByName(recomputed.select(*SURCHARGE_COLUMNS)), cutoff)
-    return read_current(spark, store, _SURCHARGE_SCHEMA)
+def merge_new_files(spark: SparkSession, store: str, taxi: DataFrame, flights: DataFrame, rain: DataFrame,
+                    seats: DataFrame, cutoff) -> DataFrame:
+    """One incremental run: bring the stored hourly surcharge up to ``cutoff``.
+
+    Newly landed rows are added to the stored state, from which the surcharge table follows. Each has its own
+    progress, so a run that stops between the two is finished by the next one. Rerunning the same cutoff is a no-op.
+    """
+    state = add_new_files(spark, f"{store}/state", taxi, flights, rain, seats, cutoff)
+    marker = read_marker(spark, f"{store}/hourly")
+    if marker is None or marker["progress"] < cutoff:
+        commit_version(spark, f"{store}/hourly", surcharge_from_totals(add_up(state, "date_hour")), cutoff)
+    return read_current(spark, f"{store}/hourly", _SURCHARGE_SCHEMA)
 
 
 def surcharge_incremental_merge(spark: SparkSession, store: str, taxi: DataFrame, flights: DataFrame,
@@ -144,7 +141,7 @@ def surcharge_incremental_merge(spark: SparkSession, store: str, taxi: DataFrame
     result = None
     for cutoff in sorted(cutoffs):
         result = merge_new_files(spark, store, taxi, flights, rain, seats, cutoff)
-    return result if result is not None else read_current(spark, store, _SURCHARGE_SCHEMA)
+    return result if result is not None else read_current(spark, f"{store}/hourly", _SURCHARGE_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from surgecast.operators import flights as fl
 from surgecast.operators import rain as rn
 from surgecast.operators import approx, forecast, hotspots, places, routes
 from surgecast.operators import taxi as tx
-from surgecast.plans import dashboard, incremental, pricing, reports
+from surgecast.plans import dashboard, hourly_state, incremental, pricing, reports
 from surgecast.session import fresh_work_dir
 from surgecast.sources import inference, landing, polling
 from surgecast.sources.landed import read_landed, read_table
@@ -400,6 +400,20 @@ def surcharge_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return incremental.surcharge_incremental_merge(spark, store, taxi, flights, rain, _seats(spark, data_dir), cutoffs)
 
 
+def hourly_surcharge_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals per landing date, kept in a store to which each of three landed_at runs adds its new files."""
+    feeds = _taxi(spark, data_dir), _flights(spark, data_dir), _rain(spark, data_dir)
+    store = fresh_work_dir(spark, "hourly-state")
+    for cutoff in incremental.landed_cutoffs(spark, list(feeds), runs=3):
+        incremental.add_new_files(spark, store, *feeds, _seats(spark, data_dir), cutoff)
+    return incremental.read_current(spark, store, hourly_state.STATE_SCHEMA)
+
+
+def surcharge_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late files changed each hour's surcharge after it was first known, from the stored hourly totals."""
+    return hourly_state.surcharge_restatements(hourly_surcharge_state(spark, data_dir))
+
+
 def flight_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current status per flight, merged batch by batch into a stored table."""
     flights = _flights(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from surgecast.operators import places, taxi as tx
 from surgecast.operators.numbering import number_rows
-from surgecast.plans import incremental, jobs, reports
+from surgecast.plans import incremental, jobs, pricing, reports
 from surgecast.sources.landed import read_landed, read_table
 from surgecast.sources.seats import seat_table
 
@@ -102,6 +102,35 @@ def test_incremental_merge_equals_full_recompute(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
 
 
+def test_later_runs_need_only_new_files(spark, tmp_path):
+    d = _dir("sf0.01")
+    feeds = [read_landed(spark, d, f) for f in ("taxi", "flight", "rain")]
+    seats = seat_table(read_table(spark, d, "aircraft_seats"))
+    first, last = incremental.landed_cutoffs(spark, feeds, runs=2)
+    split = incremental.ntz_literal(first)
+    store = str(tmp_path / "store")
+    incremental.merge_new_files(spark, store, *[f.where(F.col("landed_at") <= split) for f in feeds], seats, first)
+    # The files of the first run are gone by now.
+    merged = incremental.merge_new_files(spark, store, *[f.where(F.col("landed_at") > split) for f in feeds], seats, last)
+    full = sorted(map(tuple, jobs.hourly_surcharge(spark, d).collect()))
+    assert sorted(map(tuple, merged.collect())) == full
+
+
+def test_restatements_end_in_the_surcharge(spark):
+    d = _dir("sf0.01")
+    feeds = [read_landed(spark, d, f) for f in ("taxi", "flight", "rain")]
+    seats = seat_table(read_table(spark, d, "aircraft_seats"))
+    versions = jobs.surcharge_restatements(spark, d).collect()
+    values = lambda r: (r["date_hour"], r["nb_taxi"], r["nb_passenger"], r["rain_effect"], r["surcharge"])
+    assert sorted(values(r) for r in versions if r["is_latest"]) == sorted(map(tuple, jobs.hourly_surcharge(spark, d).collect()))
+    known = {}
+    for day in sorted({r["known_on"] for r in versions})[:4]:
+        now = pricing.hourly_surcharge(*[f.where(F.to_date("landed_at") <= F.lit(day).cast("date")) for f in feeds], seats)
+        now = {r["date_hour"]: tuple(r) for r in now.collect()}
+        assert {r["date_hour"]: values(r) for r in versions if r["known_on"] == day} == {h: v for h, v in now.items() if known.get(h) != v}
+        known = now
+
+
 def test_flight_upsert_independent_of_batches(spark, tmp_path):
     d = _dir("sf0.1") if (data_root() / "sf0.1").exists() else _dir("sf0.01")
     flights = read_landed(spark, d, "flight")
