@@ -3,10 +3,9 @@
     python -m surgecast list
     python -m surgecast run hourly_surcharge --data /path/to/tables --out /path/to/output
 
-``run`` writes the result as Parquet under ``--out/<job>`` and, for jobs
-whose consumers read CSV (the surcharge, the extracts and the dashboard
-frames), a single CSV copy under ``--out/<job>_csv``.  Jobs with side
-outputs (landing, validation, route report, GeoJSON frames) write those too.
+``run`` writes the result as Parquet to ``--out/<job>/table``.  Jobs with
+other outputs (CSV copies, quarantine tables, route tables, GeoJSON files)
+write those beside it.  The folder ``--out/<job>`` must be new.
 """
 
 from __future__ import annotations
@@ -14,18 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from surgecast.plans import dashboard, jobs
+from surgecast.plans import jobs
 from surgecast.session import local_session
-from surgecast.sources import landing, writers
-from surgecast.operators import routes
-
-CSV_OUTPUTS = {
-    "hourly_surcharge": ["date_hour"],
-    "taxi_count_extract": None,
-    "flight_extract": None,
-    "dashboard_frames": ["frame_no"],
-}
-
+from surgecast.sources import writers
 
 def job_names() -> list[str]:
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -35,19 +25,11 @@ def job_names() -> list[str]:
 def run(name: str, data_dir: str, out_dir: str, master: str) -> None:
     spark = local_session(f"surgecast-{name}", cores=master)
     fn = getattr(jobs, name)
-    result = fn(spark, data_dir)
-    base = f"{out_dir.rstrip('/')}/{name}"
-    writers.write_result(result, base, f"{base}_csv" if name in CSV_OUTPUTS else None, CSV_OUTPUTS.get(name))
-    if name == "land_snapshots":
-        landing.land_snapshots(landing.all_landed(spark, data_dir), f"{base}_lake", f"{base}_quarantine")
-    if name == "validate_landed_files":
-        writers.write_quarantine(result.where(result["verdict"] != "ok"), f"{base}_quarantine")
-    if name == "flights_without_arrival":
-        writers.write_quarantine(result, f"{base}_quarantine")
-    if name == "route_report":
-        routes.write_route_report(jobs._plans(spark, data_dir), f"{base}_tables")
-    if name == "taxi_geojson_frames":
-        dashboard.write_geojson_frames(result, f"{base}_files")
+    out = f"{out_dir.rstrip('/')}/{name}"
+    if "out" in inspect.signature(fn).parameters:
+        fn(spark, data_dir, out=out).count()
+    else:
+        writers.write_result(fn(spark, data_dir), f"{out}/table")
     spark.stop()
 
 

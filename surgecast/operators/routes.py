@@ -111,7 +111,7 @@ def route_report(plans: DataFrame) -> DataFrame:
 
 def write_route_report(plans: DataFrame, path: str) -> DataFrame:
     """Write the visit, fleet and stop-detail tables of every plan under ``path`` and return the report."""
-    route_visits(plans).write.mode("overwrite").parquet(f"{path}/visits")
-    route_fleet(plans).write.mode("overwrite").parquet(f"{path}/fleet")
-    route_stop_details(plans).write.mode("overwrite").parquet(f"{path}/stop_details")
+    route_visits(plans).write.parquet(f"{path}/visits")
+    route_fleet(plans).write.parquet(f"{path}/fleet")
+    route_stop_details(plans).write.parquet(f"{path}/stop_details")
     return route_report(plans)

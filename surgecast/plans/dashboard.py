@@ -6,7 +6,12 @@ shows for that hour, so the dashboard only reads rows by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgecast.functions.columns import (
@@ -20,7 +25,6 @@ from surgecast.functions.columns import (
     surcharge,
 )
 from surgecast.operators.flights import hourly_flight_summary
-from surgecast.operators.numbering import number_rows
 from surgecast.operators.rain import hourly_rain_summary
 from surgecast.operators.taxi import hourly_taxi_supply, taxi_documents
 from surgecast.settings import AIRPORT_BOX, RAIN_DIVISOR, RAIN_STATIONS, TAXIS_PER_ICON, Box
@@ -43,7 +47,11 @@ def dashboard_frames(taxi: DataFrame, flights: DataFrame, rain: DataFrame, seats
     hours = flight_hours.join(rain_hours, "date_hour").join(taxis, "date_hour").select(
         "date_hour", "nb_taxi", "nb_passenger", "flight_codes", "wet_stations",
         surcharge("nb_taxi", "nb_passenger", "rain_effect", divisor).alias("surcharge"))
-    numbered = number_rows(hours, "date_hour", date_of_hour("date_hour"), name="frame_no")
+    # A date has few hours, so they are kept together while the dates before it are counted.
+    dates = hours.groupBy(date_of_hour("date_hour").alias("day")).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("hours"))
+    before = F.sum(F.size("hours")).over(Window.orderBy("day")) - F.size("hours")
+    numbered = dates.withColumn("before", before).select("before", F.posexplode("hours").alias("pos", "h")).select(
+        (F.col("before") + F.col("pos") + 1).cast("int").alias("frame_no"), "h.*")
     return numbered.select(
         "frame_no", date_of_hour("date_hour").alias("date"), hour_of_key("date_hour").alias("hour"),
         "nb_taxi", "nb_passenger", "flight_codes", "wet_stations", "surcharge", "date_hour")
@@ -97,13 +105,15 @@ def taxi_geojson_frames(frames: DataFrame, taxi: DataFrame, box: Box = AIRPORT_B
     return joined.select("frame_no", F.size(coords).cast("int").alias("n_points"), geojson.alias("geojson"))
 
 
-def write_geojson_frames(geo: DataFrame, path: str) -> None:
-    """Write one GeoJSON text file per frame under ``frame_no=<n>/`` folders."""
-    (geo.repartition("frame_no").select("frame_no", "geojson")
-     .write.mode("overwrite").partitionBy("frame_no").text(path))
-
+def write_geojson_frames(geo: DataFrame, folder: str) -> None:
+    """Write one file per frame, ``<frame_no>.geojson``; a repeated task writes the same files again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder if ":" in folder else os.path.abspath(folder))
+        store.create_dir(root, recursive=True)
+        for batch in batches:
+            for number, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                with store.open_output_stream(f"{root}/{number}.geojson") as file:
+                    file.write(text.encode())
+            yield batch.select(["frame_no"])
 
-def write_frames_csv(frames: DataFrame, path: str) -> None:
-    """Write the frames as one CSV with a header, columns in dashboard order, sorted by frame."""
-    (frames.select(*FRAME_COLUMNS).orderBy("frame_no").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+    geo.select("frame_no", "geojson").mapInArrow(run, "frame_no int").write.format("noop").mode("overwrite").save()

@@ -3,8 +3,11 @@
 Each job takes ``(spark, data_dir)`` where ``data_dir`` holds the landed-file
 tables (``taxi_snapshots``, ``rain_snapshots``, ``flight_snapshots``), the
 seat table (``aircraft_seats``) and the lookup tables (``route_plans``,
-``places``) as Parquet, and returns the job's result as a DataFrame.  The
-command line (``python -m surgecast``) runs them and writes their outputs.
+``places``) as Parquet, and returns the job's result as a DataFrame.
+
+Jobs whose outputs others read write these themselves, below the new folder
+``out`` (by default one under the session's checkpoint folder), and return
+what they have written.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from surgecast.operators import approx, forecast, hotspots, places, routes
 from surgecast.operators import taxi as tx
 from surgecast.plans import dashboard, hourly_state, incremental, pricing, reports
 from surgecast.session import fresh_work_dir
-from surgecast.sources import inference, landing, polling
+from surgecast.sources import inference, landing, polling, writers
 from surgecast.sources.landed import read_landed, read_table
 from surgecast.sources.seats import seat_table as typed_seats
 from surgecast.sources.seats import seat_table_conflicts as seat_conflicts
@@ -44,6 +47,12 @@ def _seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_seats(_seat_rows(spark, data_dir))
 
 
+def _written(result: DataFrame, out: str, csv_order: list[str] | None = None) -> DataFrame:
+    """Store a result as ``out/table``, with ``csv_order`` also as one sorted CSV in ``out/csv``; returns the stored rows."""
+    writers.write_result(result, f"{out}/table", f"{out}/csv" if csv_order is not None else None, csv_order)
+    return result.sparkSession.read.schema(result.schema).parquet(f"{out}/table")
+
+
 # ---------------------------------------------------------------------------
 # Taxi feed
 
@@ -63,9 +72,9 @@ def hourly_taxi_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.hourly_taxi_supply(_taxi(spark, data_dir))
 
 
-def taxi_count_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed timestamp and reported taxi count per snapshot."""
-    return tx.taxi_count_series(_taxi(spark, data_dir))
+def taxi_count_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Feed timestamp and reported taxi count per snapshot, written as one CSV."""
+    return _written(tx.taxi_count_series(_taxi(spark, data_dir)), out or fresh_work_dir(spark, "taxi-counts"), [])
 
 
 def taxi_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +131,9 @@ def hourly_flight_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.hourly_flight_codes(_flights(spark, data_dir))
 
 
-def flight_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed flights with departure, arrival, duration, terminal and aircraft."""
-    return fl.flight_extract(_flights(spark, data_dir))
+def flight_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Landed flights with departure, arrival, duration, terminal and aircraft, written as one CSV."""
+    return _written(fl.flight_extract(_flights(spark, data_dir)), out or fresh_work_dir(spark, "flights"), [])
 
 
 def flight_time_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +141,9 @@ def flight_time_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.flight_time_fallbacks(_flights(spark, data_dir))
 
 
-def flights_without_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight statuses without any arrival time."""
-    return fl.flights_without_arrival(_flights(spark, data_dir))
+def flights_without_arrival(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Flight statuses without any arrival time, written to a quarantine table."""
+    return _written(fl.flights_without_arrival(_flights(spark, data_dir)), out or fresh_work_dir(spark, "flights-without-arrival"))
 
 
 def top_departure_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,12 +194,16 @@ def rain_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 # Surcharge
 
 
-def hourly_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly airport taxi surcharge."""
+def _surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.hourly_surcharge(_taxi(spark, data_dir), _flights(spark, data_dir),
                                     _rain(spark, data_dir), _seats(spark, data_dir))
 
 
+def hourly_surcharge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The hourly airport taxi surcharge, stored as a table and a CSV copy."""
+    return _written(_surcharge(spark, data_dir), out or fresh_work_dir(spark, "surcharge"), ["date_hour"])
+
+
 def hourly_surcharge_fractional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surcharge on the wet-station scale in real arithmetic."""
     return pricing.hourly_surcharge_fractional(_taxi(spark, data_dir), _flights(spark, data_dir),
@@ -206,9 +219,9 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _rain(spark, data_dir), _seats(spark, data_dir))
 
 
-def dashboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight-column frame table the map dashboard replays."""
-    return _frames(spark, data_dir).select(*dashboard.FRAME_COLUMNS)
+def dashboard_frames(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The eight-column frame table the map dashboard replays, written as one CSV in this column order."""
+    return _written(_frames(spark, data_dir).select(*dashboard.FRAME_COLUMNS), out or fresh_work_dir(spark, "frames"), ["frame_no"])
 
 
 def dashboard_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,24 +234,27 @@ def dashboard_replay_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.replay_window(_frames(spark, data_dir), 1, 20)
 
 
-def taxi_geojson_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per frame, the GeoJSON point set of distinct in-box taxi positions."""
-    return dashboard.taxi_geojson_frames(_frames(spark, data_dir), _taxi(spark, data_dir))
+def taxi_geojson_frames(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per frame, the GeoJSON point set of distinct in-box taxi positions, written as one file per frame."""
+    out = out or fresh_work_dir(spark, "taxi-points")
+    frames = _written(dashboard.taxi_geojson_frames(_frames(spark, data_dir), _taxi(spark, data_dir)), out)
+    dashboard.write_geojson_frames(frames, f"{out}/frames")
+    return frames
 
 
 def surcharge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 hours of the surcharge result."""
-    return reports.surcharge_preview(hourly_surcharge(spark, data_dir), 20)
+    return reports.surcharge_preview(_surcharge(spark, data_dir), 20)
 
 
 def surcharge_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hours with the highest surcharge."""
-    return reports.surcharge_peak_hours(hourly_surcharge(spark, data_dir), 10)
+    return reports.surcharge_peak_hours(_surcharge(spark, data_dir), 10)
 
 
 def daily_surcharge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-date summary of the hourly surcharge."""
-    return reports.daily_surcharge_summary(hourly_surcharge(spark, data_dir))
+    return reports.daily_surcharge_summary(_surcharge(spark, data_dir))
 
 
 def rolling_taxi_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,14 +276,17 @@ def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landed_file_inventory(landing.all_landed(spark, data_dir))
 
 
-def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for every landed file: ok or the first rejection reason."""
-    return landing.validate_landed_files(landing.all_landed(spark, data_dir))
+def validate_landed_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """A verdict for every landed file: ok or the first rejection reason; rejected files are written to a quarantine table."""
+    out = out or fresh_work_dir(spark, "validation")
+    verdicts = _written(landing.validate_landed_files(landing.all_landed(spark, data_dir)), out)
+    writers.write_quarantine(verdicts.where("verdict <> 'ok'"), f"{out}/quarantine")
+    return verdicts
 
 
-def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land usable deliveries in a lake, one document per line, quarantine the rest, and return what was landed."""
-    work = fresh_work_dir(spark, "landing")
+    work = out or fresh_work_dir(spark, "landing")
     landing.land_snapshots(landing.all_landed(spark, data_dir), f"{work}/lake", f"{work}/quarantine")
     return landing.read_lake(spark, f"{work}/lake")
 
@@ -330,9 +349,9 @@ def route_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_delivery_totals(_plans(spark, data_dir))
 
 
-def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-plan route report."""
-    return routes.route_report(_plans(spark, data_dir))
+def route_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The per-plan route report, with the visit, fleet and stop-detail tables written."""
+    return routes.write_route_report(_plans(spark, data_dir), out or fresh_work_dir(spark, "routes"))
 
 
 def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:

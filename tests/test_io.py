@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+import json
 import os
 
+import pytest
+
+from conftest import data_root
 from fixtures import GOLDEN_TAXI, golden_feeds
 from surgecast.operators import taxi as tx
-from surgecast.plans import pricing
+from surgecast.plans import jobs, pricing
 from surgecast.sources.files import scan_landing_folder, scan_surcharge_csv
 from surgecast.sources.seats import seat_table
 from surgecast.sources.writers import write_result
@@ -27,6 +32,29 @@ def test_result_and_csv_copy_round_trip(spark, tmp_path):
         sorted(map(tuple, result.collect()))
 
 
+@pytest.mark.parametrize("name", ["hourly_surcharge", "flight_extract", "taxi_count_extract", "dashboard_frames"])
+def test_jobs_write_one_csv(spark, tmp_path, name):
+    rows = getattr(jobs, name)(spark, str(data_root() / "sf0.001"), out=str(tmp_path)).collect()
+    (part,) = (tmp_path / "csv").glob("*.csv")
+    header, *lines = csv.reader(part.open(newline=""))
+    assert rows and header == list(rows[0].asDict())
+    assert sorted(lines) == sorted(["" if v is None else str(v) for v in r] for r in rows)
+
+
+def test_jobs_write_their_other_outputs(spark, tmp_path):
+    data = str(data_root() / "sf0.001")
+    frames = jobs.taxi_geojson_frames(spark, data, out=f"{tmp_path}/points").collect()
+    files = {int(p.stem): json.loads(p.read_text()) for p in (tmp_path / "points/frames").glob("*.geojson")}
+    assert frames and files == {r["frame_no"]: json.loads(r["geojson"]) for r in frames}
+    verdicts = jobs.validate_landed_files(spark, data, out=f"{tmp_path}/files")
+    assert spark.read.parquet(f"{tmp_path}/files/quarantine").count() == verdicts.where("verdict <> 'ok'").count() > 0
+    jobs.route_report(spark, data, out=f"{tmp_path}/routes")
+    for table, job in {"visits": jobs.route_visits, "fleet": jobs.route_fleet, "stop_details": jobs.route_stop_details}.items():
+        assert spark.read.parquet(f"{tmp_path}/routes/{table}").count() == job(spark, data).count() > 0
+    missing = jobs.flights_without_arrival(spark, data, out=f"{tmp_path}/flights")
+    assert spark.read.parquet(f"{tmp_path}/flights/table").count() == missing.count()
+
+
 def test_scan_landing_folder(spark, tmp_path):
     folder = tmp_path / "taxi"
     folder.mkdir()

@@ -7,8 +7,9 @@ import re
 import pytest
 
 from conftest import data_root
-from surgecast.plans import jobs
+from surgecast.plans import jobs, pricing
 from surgecast.sources import landing
+from surgecast.sources.landed import read_landed
 
 
 def _dir(name: str) -> str:
@@ -23,7 +24,7 @@ def _plan(df) -> str:
 
 
 def test_flagship_plan_is_jvm_only_and_parses_once(spark):
-    df = jobs.hourly_surcharge(spark, _dir("sf0.001"))
+    df = pricing.hourly_surcharge(*(read_landed(spark, _dir("sf0.001"), f) for f in ("taxi", "flight", "rain")), jobs.seat_table(spark, _dir("sf0.001")))
     df.collect()
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
