@@ -131,7 +131,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
-    return archives.select("path").repartition("path").mapInArrow(run, RECORD)
+    # With a stated number, Spark doesn't put the short list of paths, and so all archives, into one task.
+    parts = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path").repartition(parts, "path").mapInArrow(run, RECORD)
 
 
 SCHEMA = pa.schema([("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
