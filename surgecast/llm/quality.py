@@ -17,6 +17,9 @@ TRAITS = {"symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.05, "wo
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 
+# Evenly spaced quantiles that stand for a group where all groups weigh the same.
+POINTS = 100
+
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of five words that occurs at least twice in the text."""
@@ -48,21 +51,26 @@ def text_counts(text: Column) -> Column:
 def thresholds(traits: DataFrame, groups: Sequence[str], reach: float, least_rows: int) -> DataFrame:
     """Per group, the highest value of each trait that still passes: the upper quartile plus ``reach`` times the spread.
 
-    The quartiles come from one mergeable sketch per group. Groups of fewer than ``least_rows`` documents use the
-    merged sketch of all groups that share their first column (the language).
+    The quartiles come from one mergeable sketch per group. No limit is above that of all groups that share the first
+    column (the language), in which every group weighs the same however many rows it has; so a source that is largely
+    junk doesn't set its own limit. Groups of fewer than ``least_rows`` rows use the limit of their language.
     """
     broad = groups[0]
-    own = traits.groupBy(*groups).agg(*[F.kll_sketch_agg_double(t).alias(t) for t in TRAITS], F.count("*").alias("n"))
-    merged = own.groupBy(F.col(broad).alias("broad")).agg(*[F.kll_merge_agg_double(t).alias(f"all_{t}") for t in TRAITS])
-    at = lambda sketch, share: F.kll_sketch_get_quantile_double(sketch, F.lit(share))
+    sketches = [F.kll_sketch_agg_double(t).alias(t) for t in TRAITS]
+    own = traits.groupBy(*groups).agg(*sketches, F.count("*").alias("n"))
+    at = lambda sketch, share: F.kll_sketch_get_quantile_double(sketch, share)
+    shares = F.array(*[F.lit((i + 0.5) / POINTS) for i in range(POINTS)])
+    points = own.select(F.col(broad).alias("broad"), F.inline(F.arrays_zip(*[at(F.col(t), shares).alias(t) for t in TRAITS])))
+    alike = points.groupBy("broad").agg(*[s.alias(f"all_{t}") for s, t in zip(sketches, TRAITS, strict=True)])
 
     def limit(trait: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= least_rows, F.col(trait)).otherwise(F.col(f"all_{trait}"))
-        low, high = at(sketch, 0.25), at(sketch, 0.75)
-        return (high + reach * F.greatest(high - low, F.lit(least))).alias(f"most_{trait}")
+        low, high = at(F.col(trait), F.lit(0.25)), at(F.col(trait), F.lit(0.75))
+        return high + reach * F.greatest(high - low, F.lit(least))
 
-    both = own.join(merged, F.col(broad).eqNullSafe(F.col("broad")))
-    return both.select(*[F.col(g).alias(f"of_{g}") for g in groups], *[limit(t, least) for t, least in TRAITS.items()])
+    both = own.join(alike, F.col(broad).eqNullSafe(F.col("broad")))
+    # Nulls don't count in the least value.
+    most = [F.least(F.when(F.col("n") >= least_rows, limit(t, least)), limit(f"all_{t}", least)).alias(f"most_{t}") for t, least in TRAITS.items()]
+    return both.select(*[F.col(g).alias(f"of_{g}") for g in groups], *most)
 
 
 def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: Sequence[str] = ("lang", "source"),
@@ -72,19 +80,20 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", grou
     Returns ``key``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed and kept. A text fails
     the base rules with fewer than ten words or with more than a fifth of its words in repeated passages. The adaptive
     rules reject texts far beyond the usual share of symbols, repeated lines or repeated passages, or the usual word
-    length, of their group. Null and empty texts have no words and fail. A null language or source is a group of its
+    length, of their group, in which copies of a text count once. Null and empty texts have no words and fail. A null language or source is a group of its
     own. Repeated rows are judged alike, an empty table gives no rows, and other columns are not read.
     """
-    counted = docs.select(F.col(key), *[F.col(g).alias(f"group_{i}") for i, g in enumerate(groups)], text_counts(F.col(text)).alias("c"))
+    counted = docs.select(F.col(key), *[F.col(g).alias(f"group_{i}") for i, g in enumerate(groups)],
+                          F.xxhash64(F.col(text)).alias("text_hash"), text_counts(F.col(text)).alias("c"))
     names = [f"group_{i}" for i in range(len(groups))]
     over = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0)).cast("double")
-    flat = counted.select(key, *names, "c.n_words", "c.word_chars", "c.n_symbols", "c.lines.n_dup_lines", "c.lines.n_lines", "c.n_repeat_words")
+    flat = counted.select(key, *names, "text_hash", "c.n_words", "c.word_chars", "c.n_symbols", "c.lines.n_dup_lines", "c.lines.n_lines", "c.n_repeat_words")
     rated = stored(flat.withColumns({
         "symbol_share": over(F.col("n_symbols"), F.col("word_chars")), "dup_line_share": over(F.col("n_dup_lines"), F.col("n_lines")),
         "repeat_share": over(F.col("n_repeat_words"), F.col("n_words")), "word_length": over(F.col("word_chars"), F.col("n_words")),
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
     }), "quality")
-    usual = thresholds(rated.where("not base_failed"), names, reach, least_rows)
+    usual = thresholds(rated.where("not base_failed").dropDuplicates([*names, "text_hash"]), names, reach, least_rows)
     same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in names]
     judged = rated.join(usual, same, "left")
     # A group in which every text fails the base rules has no thresholds and needs none.
