@@ -96,7 +96,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents by a model of word pairs that hasn't counted a seventh of them."""
+    """Score all documents by a model of up to three words in a row that hasn't counted a seventh of them."""
     docs = table(spark, data_dir, "documents")
-    model = KneserNey(docs.where(fold(7) != 2))
+    model = KneserNey(docs.where(fold(7) != 2), order=3)
     return model.score(docs).select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,13 +1,14 @@
-"""Interpolated modified Kneser-Ney scores from word pairs counted over a whole corpus.
+"""Interpolated modified Kneser-Ney scores from runs of words counted over a whole corpus.
 
-Words and pairs are kept as sorted arrays of hashes, cut into parts by their leading bits. Tasks count the distinct
-words or pairs of their rows, Spark brings each part's counts together, and one task per part adds them up and writes
-its arrays. Scoring maps these into memory and looks the distinct pairs of many texts up in order.
+Words and runs are kept as sorted arrays of hashes, cut into parts by their leading bits; a run is known by the places of
+the two shorter runs that it begins and ends with. Tasks count the distinct runs of their rows, Spark brings each part's
+counts together, and one task per part adds them up and writes its arrays. Scoring maps these into memory and looks the
+distinct runs of many texts up in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +36,12 @@ def unmix(x: np.ndarray) -> np.ndarray:
     return back(x, 30)
 
 
-def tokens_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Ranges of texts with their tokens, each token's forerunner, and where each text begins."""
+def tokens_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Ranges of texts with their tokens and where each text begins."""
     for first in range(0, len(texts), 300):
         part = texts[first:first + 300]
         words, at = word_hashes(part)
-        tokens = np.insert(words, at[1:], END)
-        at = at[:-1] + np.arange(len(part))
-        before = np.roll(tokens, 1)
-        before[at] = START
-        yield first, first + len(part), tokens, before, at
+        yield first, first + len(part), np.insert(words, at[1:], END), at[:-1] + np.arange(len(part))
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -56,110 +53,142 @@ def discounts(seen: np.ndarray) -> np.ndarray:
 
 
 class KneserNey:
-    """A model of word pairs, counted over all rows of ``docs``.
+    """A model of runs of up to ``order`` words, counted over all rows of ``docs``.
 
     Words are runs without white space, A to Z in lower case; every text, null and empty ones too, closes with an end
-    token that is counted and predicted like a word. ``parts`` is the number of files per array, by default the
-    session's number of shuffle partitions.
+    token that is counted and predicted like a word, and begins after ``order`` - 1 start tokens. ``parts`` is the number
+    of files per array, by default the session's number of shuffle partitions.
     """
 
-    def __init__(self, docs: DataFrame, text: str = "text", parts: int | None = None) -> None:
+    def __init__(self, docs: DataFrame, text: str = "text", parts: int | None = None, order: int = 2) -> None:
+        if order < 2:
+            raise ValueError("order must be 2 or more")
         spark = docs.sparkSession
         parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
         folder = self.folder = ArrayFolder(fresh_work_dir(spark, "language-model"))
+        self.order = order
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counter = Counter(parts)
             for batch in batches:
-                for _, _, tokens, _, _ in tokens_of(batch.column(0)):
+                for _, _, tokens, _ in tokens_of(batch.column(0)):
                     yield from counter.add(tokens)
             yield from counter.flush()
 
+        def summed(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            return add_up([np.frombuffer(k, np.uint64) for k in keys], [np.frombuffer(c, np.uint32).astype(np.int64) for c in counts])
+
         def keep_words(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
-            key, count = add_up([np.frombuffer(k, np.uint64) for k in keys], [np.frombuffer(c, np.uint32).astype(np.int64) for c in counts])
+            key, count = summed(keys, counts)
             total, known = int(count.sum()), len(key)
             if starts_of(parts)[part] <= START and (part + 1 == parts or START < starts_of(parts)[part + 1]):
                 at = np.searchsorted(key, START)
                 key, count = np.insert(key, at, START), np.insert(count, at, 0)
-            folder.write(f"word-keys-{part}", key)
-            folder.write(f"word-counts-{part}", count)
+            folder.write(f"run1-keys-{part}", key)
+            folder.write(f"run1-counts-{part}", count)
             yield pa.RecordBatch.from_pydict({"part": [part], "size": [len(key)], "known": [known], "total": [total]})
 
-        # The first word's forerunner needs a place too, so its part is there even without words.
+        # The start token needs a place too, so its part is there even without words.
         nothing = spark.createDataFrame([(int(np.searchsorted(starts_of(parts), START, "right")) - 1, b"", b"")], PACKED)
         rows = by_part(docs.select(text).mapInArrow(count_words, PACKED).union(nothing), keep_words, "part long, size long, known long, total long").collect()
-        sizes = [0] * parts
-        for r in rows:
-            sizes[r.part] = r["size"]
         self.tokens, self.distinct = sum(r.total for r in rows), sum(r.known for r in rows)
-        if sum(sizes) >= 1 << 32:
-            raise ValueError("more distinct words than pairs have room for")
-        words = self.words = Lookup(folder, "word", sizes)
-        begins = np.append(0, np.cumsum(sizes))
 
-        def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counter = Counter(parts)
-            for tokens, before, _, _ in gathered(batches):
-                _, place, former = places(words, tokens, before)
-                yield from counter.add(mix(former.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)))
-            yield from counter.flush()
-
-        def keep_pairs(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
-            key, count = add_up([np.frombuffer(k, np.uint64) for k in keys], [np.frombuffer(c, np.uint32).astype(np.int64) for c in counts])
-            folder.write(f"pair-keys-{part}", key)
-            # Nearly all counts fit into a byte; the others are kept whole beside them.
-            folder.write(f"pair-counts-{part}", np.minimum(count, 255).astype(np.uint8))
-            high = np.flatnonzero(count >= 255)
-            folder.write(f"pair-high-{part}", np.stack([high, count[high]], axis=1).astype(np.int64))
-            pair = unmix(key)
-            former, word = (pair >> np.uint64(32)).astype(np.int64), (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            # For each word: sum and number of counts 1, 2, 3 and more after it, and number of words before it.
+        def level(length: int, found: list) -> Lookup:
+            sizes = [0] * parts
+            for r in found:
+                sizes[r.part] = r["size"]
+            if length < order and sum(sizes) >= 1 << 32:
+                raise ValueError(f"more distinct runs of {length} words than longer ones have room for")
+            return Lookup(folder, f"run{length}", sizes)
+
+        def counted(known: list[Lookup]) -> DataFrame:
+            """Counts of the runs that are one word longer than the longest known ones."""
+            def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                counter = Counter(parts)
+                for tokens, at, _ in gathered(batches):
+                    places, depth = places_of(known, tokens, at, order)
+                    yield from counter.add(joined(places[-1])[depth >= len(known)])
+                yield from counter.flush()
+
+            return docs.select(text).mapInArrow(count_runs, PACKED)
+
+        def keep_keys(length: int) -> Callable[[int, list[bytes], list[bytes]], Iterator[pa.RecordBatch]]:
+            def keep(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
+                key, _ = summed(keys, counts)
+                folder.write(f"run{length}-keys-{part}", key)
+                yield pa.RecordBatch.from_pydict({"part": [part], "size": [len(key)]})
+
+            return keep
+
+        levels = [level(1, rows)]
+        for length in range(2, order):
+            levels.append(level(length, by_part(counted(levels), keep_keys(length), "part long, size long").collect()))
+
+        def facts_of(key: np.ndarray, count: np.ndarray, shorter: Lookup) -> Iterator[pa.RecordBatch]:
+            """For each shorter run: sum and number of counts 1, 2, 3 and more after it, and number of words before it."""
+            run = unmix(key[count > 0])
+            count = count[count > 0]
+            former, last = (run >> np.uint64(32)).astype(np.int64), (run & np.uint64(0xFFFFFFFF)).astype(np.int64)
             facts = np.stack([count, count == 1, count == 2, count >= 3], axis=1).astype(np.int64)
-            order = np.argsort(former, kind="stable")
-            heads = np.flatnonzero(np.diff(former[order], prepend=-1))
-            after = np.add.reduceat(facts[order], heads) if len(heads) else facts
-            follows, number = np.unique(word, return_counts=True)
-            place = np.union1d(former, word)
+            by_former = np.argsort(former, kind="stable")
+            heads = np.flatnonzero(np.diff(former[by_former], prepend=-1))
+            after = np.add.reduceat(facts[by_former], heads) if len(heads) else facts
+            follows, number = np.unique(last, return_counts=True)
+            place = np.union1d(former, last)
             values = np.zeros((len(place), 5), np.uint32)
-            values[np.searchsorted(place, former[order][heads]), :4] = after
+            values[np.searchsorted(place, former[by_former][heads]), :4] = after
             values[np.searchsorted(place, follows), 4] = number
-            cuts = np.searchsorted(place, begins)
+            cuts = np.searchsorted(place, np.append(0, np.cumsum(shorter.sizes)))
             for to, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
                     # Columns one by one pack better than rows.
                     yield packed(to, place[a:b].astype(np.uint32), values[a:b].T)
-            yield packed(parts, np.array([part, len(key)], np.int64), np.bincount(np.minimum(count, 5), minlength=6)[1:5].astype(np.int64))
-
-        def keep_facts(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
-            if part == parts:
-                seen = np.sum([np.frombuffer(c, np.int64) for c in counts], axis=0)
-                where = [int(x) for k in keys for x in np.frombuffer(k, np.int64)]
-                yield pa.RecordBatch.from_pydict({"part": [part], "seen": [seen.tolist()], "more": [where]})
-                return
-            values = np.zeros((sizes[part], 5), np.int64)
-            for k, c in zip(keys, counts, strict=True):
-                place = np.frombuffer(k, np.uint32).astype(np.int64) - begins[part]
-                values[place] += np.frombuffer(c, np.uint32).reshape(5, len(place)).T
-            folder.write(f"word-facts-{part}", values.astype(np.float32))
-            before = np.bincount(np.minimum(values[:, 4], 5), minlength=6)
-            yield pa.RecordBatch.from_pydict({"part": [part], "seen": [before[1:5].tolist()], "more": [[int(values[:, 4].sum()), int((values[:, 4] >= 3).sum())]]})
-
-        pairs = by_part(docs.select(text).mapInArrow(count_pairs, PACKED), keep_pairs, PACKED)
-        rows = by_part(pairs, keep_facts, "part long, seen array<long>, more array<long>").collect()
-        pair_sizes = [0] * parts
-        seen, low, wide, many = np.zeros(4, np.int64), np.zeros(4, np.int64), 0, 0
-        for r in rows:
-            if r.part == parts:
-                seen = np.array(r.seen)
-                for part, size in zip(r.more[::2], r.more[1::2], strict=True):
-                    pair_sizes[part] = size
-            else:
-                low, wide, many = low + r.seen, wide + r.more[0], many + r.more[1]
-        self.pairs = Lookup(folder, "pair", pair_sizes)
-        self.off, self.off_low = discounts(seen), discounts(low)
+
+        def about(length: int, part: int, size: int, count: np.ndarray) -> pa.RecordBatch:
+            """What the driver needs to know of a part; goes through the later steps as a part of its own."""
+            seen = np.bincount(np.minimum(count, 5), minlength=6)[1:5]
+            return packed(parts, np.array([length, part, size, count.sum(), (count >= 3).sum(), *seen], np.int64), np.zeros(0, np.int64))
+
+        def keep_longest(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
+            key, count = summed(keys, counts)
+            folder.write(f"run{order}-keys-{part}", key)
+            write_small(folder, f"run{order}-counts", part, count[:, None])
+            yield from facts_of(key, count, levels[-1])
+            yield about(order, part, len(key), count)
+
+        def keep_facts(length: int) -> Callable[[int, list[bytes], list[bytes]], Iterator[pa.RecordBatch]]:
+            own = levels[length - 1]
+
+            def keep(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
+                if part == parts:
+                    for k in keys:
+                        yield packed(parts, np.frombuffer(k, np.int64), np.zeros(0, np.int64))
+                    return
+                values = np.zeros((own.sizes[part], 5), np.int64)
+                for k, c in zip(keys, counts, strict=True):
+                    place = np.frombuffer(k, np.uint32).astype(np.int64) - sum(own.sizes[:part])
+                    values[place] += np.frombuffer(c, np.uint32).reshape(5, len(place)).T
+                write_small(folder, f"run{length}-facts", part, values)
+                if length > 1:
+                    # Shorter runs count by how many words come before them.
+                    yield from facts_of(folder.read(f"run{length}-keys-{part}", np.uint64), values[:, 4], levels[length - 2])
+                yield about(length, part, own.sizes[part], values[:, 4])
+
+            return keep
+
+        facts = by_part(counted(levels), keep_longest, PACKED)
+        for length in range(order - 1, 0, -1):
+            facts = by_part(facts, keep_facts(length), PACKED)
+        told = np.array([np.frombuffer(r["keys"], np.int64) for r in facts.collect()], np.int64).reshape(-1, 9)
+        sizes = [0] * parts
+        for _, part, size, *_ in told[told[:, 0] == order].tolist():
+            sizes[part] = size
+        self.levels = [*levels, Lookup(folder, f"run{order}", sizes)]
+        self.off = [discounts(told[told[:, 0] == length, 5:].sum(axis=0)) for length in range(1, order + 1)]
+        _, _, _, wide, many, one, two, *_ = told[told[:, 0] == 1].sum(axis=0).tolist()
         self.wide = max(wide, 1)
         # What the discounts free is spread evenly over all words and one unknown one.
-        self.even = (self.off_low[1:] @ [low[0], low[1], many] / self.wide if wide else 1.0) / (self.distinct + 1)
+        self.even = (self.off[0][1:] @ [one, two, many] / self.wide if wide else 1.0) / (self.distinct + 1)
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """``key``, n_tokens, n_known, base_score and score of the whole text.
@@ -169,27 +198,31 @@ class KneserNey:
         texts are the end token alone. Repeated rows are scored alike, an empty table gives no rows, and other columns
         are not read. A model of no documents gives every token the same probability.
         """
-        words, pairs, off, off_low, wide, even = self.words, self.pairs, self.off, self.off_low, self.wide, self.even
+        levels, off, wide, even, order = self.levels, self.off, self.wide, self.even, self.order
         total, distinct = self.tokens, self.distinct
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tokens, before, at, names in gathered(batches, keyed=True):
-                found, place, former = places(words, tokens, before)
-                seen, spot = np.unique(np.concatenate([place, former]), return_inverse=True)
-                count, facts = words.take("counts", np.int64, seen), words.take("facts", np.float32, seen, 5).astype(float)
-                own, first = spot[:len(tokens)], spot[len(tokens):]
-                number = facts[own, 4]
-                low = np.maximum(number - off_low[np.minimum(number, 3).astype(int)], 0) / wide + even
-                key, back = np.unique(mix(former.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)), return_inverse=True)
-                both = pair_counts(pairs, key)[back] * ((place >= 0) & (former >= 0))
-                context = facts[first]
-                sum_ = np.maximum(context[:, 0], 1)
-                free = np.where(context[:, 0] > 0, context[:, 1:4] @ off[1:] / sum_, 1.0)
-                chance = np.maximum(both - off[np.minimum(both, 3).astype(int)], 0) / sum_ + free * low
+            for tokens, at, names in gathered(batches, keyed=True):
+                places, depth = places_of(levels, tokens, at, order)
+                real = np.flatnonzero(depth >= order - 1)
+                facts = take_small(levels[0], "facts", places[0], 5)
+                number = facts[real, 4]
+                chance = np.maximum(number - off[0][np.minimum(number, 3)], 0) / wide + even
+                for length in range(2, order + 1):
+                    context = facts[real - 1]
+                    if length < order:
+                        facts = take_small(levels[length - 1], "facts", places[length - 1], 5)
+                        number = facts[real, 4]
+                    else:
+                        number = take_small(levels[-1], "counts", places[-1][real], 1)[:, 0]
+                    sum_ = np.maximum(context[:, 0], 1)
+                    free = np.where(context[:, 0] > 0, context[:, 1:4] @ off[length - 1][1:] / sum_, 1.0)
+                    chance = np.maximum(number - off[length - 1][np.minimum(number, 3)], 0) / sum_ + free * chance
+                count = levels[0].take("counts", np.int64, places[0][real])
                 add = lambda x: np.add.reduceat(x, at)
                 yield pa.RecordBatch.from_arrays([
-                    names, pa.array(np.diff(np.append(at, len(tokens)))), pa.array(add((count[own] > 0).astype(np.int64))),
-                    pa.array(add(np.log10((count[own] + 1) / (total + distinct + 1)))), pa.array(add(np.log10(chance)))],
+                    names, pa.array(np.diff(np.append(at, len(tokens)))), pa.array(add((count > 0).astype(np.int64))),
+                    pa.array(add(np.log10((count + 1) / (total + distinct + 1)))), pa.array(add(np.log10(chance)))],
                     [name_of, "n_tokens", "n_known", "base_score", "score"])
 
         name_of = key
@@ -197,43 +230,65 @@ class KneserNey:
         return docs.select(key, text).mapInArrow(run, schema)
 
 
-def gathered(batches: Iterator[pa.RecordBatch], keyed: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array | None]]:
-    """Tokens, forerunners, beginnings and keys of texts that together have about BATCH tokens."""
+def gathered(batches: Iterator[pa.RecordBatch], keyed: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array | None]]:
+    """Tokens, beginnings and keys of texts that together have about BATCH tokens."""
     held: list[tuple] = []
     size = 0
 
-    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array | None]:
+    def together() -> tuple[np.ndarray, np.ndarray, pa.Array | None]:
         shift = np.cumsum([0, *(len(h[0]) for h in held)])
-        return (np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]),
-                np.concatenate([h[2] + s for h, s in zip(held, shift)]), pa.concat_arrays([h[3] for h in held]) if keyed else None)
+        return (np.concatenate([h[0] for h in held]), np.concatenate([h[1] + s for h, s in zip(held, shift)]),
+                pa.concat_arrays([h[2] for h in held]) if keyed else None)
 
     for batch in batches:
-        for a, b, tokens, before, at in tokens_of(batch.column(batch.num_columns - 1)):
-            held.append((tokens, before, at, batch.column(0).slice(a, b - a)))
+        for a, b, tokens, at in tokens_of(batch.column(batch.num_columns - 1)):
+            held.append((tokens, at, batch.column(0).slice(a, b - a)))
             size += len(tokens)
             if size > BATCH:
-                yield joined()
+                yield together()
                 held, size = [], 0
     if held:
-        yield joined()
-
-
-def places(words: Lookup, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the tokens and of their forerunners among the known words, -1 for unknown ones."""
-    distinct, back = np.unique(np.append(tokens, START), return_inverse=True)
-    found = words.find(distinct)
-    place = found[back[:-1]]
-    former = np.where(before == START, found[back[-1]], np.roll(place, 1))
-    return found, place, former
-
-
-def pair_counts(pairs: Lookup, keys: np.ndarray) -> np.ndarray:
-    """How often each of the sorted pairs was seen."""
-    at = pairs.find(keys)
-    count = pairs.take("counts", np.uint8, at).astype(np.int64)
-    ends = np.append(0, np.cumsum(pairs.sizes))
-    for part in np.unique(np.searchsorted(ends, at[count == 255], "right") - 1):
-        high = pairs.folder.read(f"pair-high-{part}", np.int64).reshape(-1, 2)
-        own = np.flatnonzero((count == 255) & (at >= ends[part]) & (at < ends[part + 1]))
-        count[own] = high[np.searchsorted(high[:, 0], at[own] - ends[part]), 1]
-    return count
+        yield together()
+
+
+def joined(place: np.ndarray) -> np.ndarray:
+    """Hashes of the runs made of each run and the one that ends a word earlier."""
+    return mix(np.roll(place, 1).astype(np.uint64) << np.uint64(32) | place.astype(np.uint64))
+
+
+def places_of(levels: list[Lookup], tokens: np.ndarray, at: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length, the places of the runs that end at each token, -1 for unknown ones, and the tokens' positions.
+
+    Each text has its start tokens before it, so the positions of its own tokens begin with ``order`` - 1.
+    """
+    tokens = np.insert(tokens, np.repeat(at, order - 1), START)
+    begin = at + (order - 1) * np.arange(len(at))
+    depth = np.arange(len(tokens)) - np.repeat(begin, np.diff(np.append(begin, len(tokens))))
+    distinct, back = np.unique(tokens, return_inverse=True)
+    places = [levels[0].find(distinct)[back]]
+    for length, level in enumerate(levels[1:], 2):
+        last = places[-1]
+        distinct, back = np.unique(joined(last), return_inverse=True)
+        inside = (depth >= length - 1) & (last >= 0) & (np.roll(last, 1) >= 0)
+        places.append(np.where(inside, level.find(distinct)[back], -1))
+    return places, depth
+
+
+def write_small(folder: ArrayFolder, name: str, part: int, values: np.ndarray) -> None:
+    """Nearly all values fit into a byte; rows with others are kept whole beside them."""
+    folder.write(f"{name}-{part}", np.minimum(values, 255).astype(np.uint8))
+    high = np.flatnonzero((values >= 255).any(axis=1))
+    folder.write(f"{name}-high-{part}", np.column_stack([high, values[high]]).astype(np.int64))
+
+
+def take_small(level: Lookup, value: str, at: np.ndarray, width: int) -> np.ndarray:
+    """Rows of values at the given places; zeros where the place is -1."""
+    out = level.take(value, np.uint8, at, width).reshape(len(at), width).astype(np.int64)
+    high = np.flatnonzero((out == 255).any(axis=1))
+    ends = np.append(0, np.cumsum(level.sizes))
+    part = np.searchsorted(ends, at[high], "right") - 1
+    for p in np.unique(part):
+        own = high[part == p]
+        whole = level.folder.read(f"{level.name}-{value}-high-{p}", np.int64).reshape(-1, width + 1)
+        out[own] = whole[np.searchsorted(whole[:, 0], at[own] - ends[p]), 1:]
+    return out

@@ -82,3 +82,39 @@ def test_nothing_to_learn_from(spark):
 def test_unmix():
     x = np.random.default_rng(1).integers(0, 1 << 63, 1000).astype(np.uint64)
     assert (unmix(mix(x)) == x).all()
+
+
+def by_triples(train, texts):
+    """Log10 probabilities of a model of three words in a row, by dictionaries."""
+    runs = lambda t, n: list(zip(*[["<s>", "<s>", *tokens(t)][i:] for i in range(3 - n, 3)]))
+    triples = Counter(g for t in train for g in runs(t, 3))
+    pairs = Counter(g[1:] for g in triples)
+    words = Counter(g[1:] for g in pairs)
+    levels = [words, pairs, triples]
+    off = [discounts(np.array([sum(v == k for v in c.values()) for k in (1, 2, 3, 4)])) for c in levels]
+    after = [defaultdict(list) for _ in levels]
+    for level, c in zip(after, levels):
+        for g, n in c.items():
+            level[g[:-1]].append(n)
+    distinct = len({w for t in train for w in tokens(t)})
+
+    def chance(g):
+        k = len(g) - 1
+        seen = after[k][g[:-1]]
+        lower = chance(g[1:]) if k else 1 / (distinct + 1)
+        return max(levels[k][g] - off[k][min(levels[k][g], 3)], 0) / sum(seen) + sum(off[k][min(n, 3)] for n in seen) / sum(seen) * lower if seen else lower
+
+    return [sum(math.log10(chance(g)) for g in runs(t, 3)) for t in texts]
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_three_words_in_a_row(spark, parts):
+    rng = random.Random(5)
+    text = lambda: " ".join(rng.choice(["a", "b", "c", f"w{int(rng.paretovariate(0.6))}"]) for _ in range(rng.randrange(0, 40)))
+    train = [text() for _ in range(300)] + [None, "", "a b " * 400]
+    other = [text() for _ in range(50)] + [None, "", "never seen words", "a never b a"]
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in KneserNey(frame(train).repartition(3), parts=parts, order=3).score(frame(other)).collect()}
+    assert [rows[i] for i in range(len(other))] == pytest.approx(by_triples(train, other))
+    nothing = KneserNey(frame(train).limit(0), parts=parts, order=3).score(frame(other))
+    assert {r.score for r in nothing.collect()} == {0.0}
