@@ -75,13 +75,18 @@ def poll_requests(schedule: DataFrame) -> DataFrame:
     return schedule.select("feed", "tick", request.alias("request"))
 
 
-def usable_polls(landed: DataFrame) -> DataFrame:
-    """(feed, tick) of every delivery that is a usable snapshot with a non-empty main array."""
+def usable_deliveries(landed: DataFrame) -> DataFrame:
+    """The deliveries that are a usable snapshot with a non-empty main array."""
     ok = landed.where(F.col("polled_at").isNotNull() & is_json_name("file_name")).where(is_valid_json("content"))
     size = F.lit(None).cast("int")
     for feed in FEED_FOLDERS:
         size = F.when(F.col("feed") == F.lit(feed), main_array_size(feed)).otherwise(size)
-    return ok.where(F.coalesce(size, F.lit(0)) > 0).select("feed", F.col("polled_at").alias("tick")).distinct()
+    return ok.where(F.coalesce(size, F.lit(0)) > 0)
+
+
+def usable_polls(landed: DataFrame) -> DataFrame:
+    """(feed, tick) of every usable delivery."""
+    return usable_deliveries(landed).select("feed", F.col("polled_at").alias("tick")).distinct()
 
 
 def missing_polls(landed: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def missing_polls(landed: DataFrame) -> DataFrame:
 FetchFn = Callable[[str, str], tuple[int, str]]
 
 
-def fetch_snapshots(requests: DataFrame, fetch: FetchFn, partitions: int | None = None,
+def fetch_snapshots(requests: DataFrame, fetch: FetchFn | DataFrame, partitions: int | None = None,
                     fail_on_error: bool = True) -> DataFrame:
     """Fetch each request with ``fetch(feed, request) -> (status, body)`` on the executors.
 
@@ -102,7 +107,12 @@ def fetch_snapshots(requests: DataFrame, fetch: FetchFn, partitions: int | None
     ``fail_on_error=False`` failed fetches come back with a null body.  Spark may
     retry a task, so ``fetch`` must be idempotent; land the bodies before any
     second action on the result.
+
+    Where the answers are already in a table ``feed, request, status, body``, that table takes the place of ``fetch``
+    and is joined; a request without a row there has failed and has a null status.
     """
+    if isinstance(fetch, DataFrame):
+        return _checked(requests.join(fetch, ["feed", "request"], "left"), fail_on_error)
     src = requests.repartition(partitions) if partitions else requests
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +124,12 @@ def fetch_snapshots(requests: DataFrame, fetch: FetchFn, partitions: int | None
             yield out
 
     fetched = src.mapInPandas(run, "feed string, tick timestamp_ntz, request string, status int, body string")
-    failure = F.raise_error(F.concat(F.lit("fetch failed with status "), F.col("status").cast("string"),
+    return _checked(fetched, fail_on_error)
+
+
+def _checked(fetched: DataFrame, fail_on_error: bool) -> DataFrame:
+    """Fetched answers with the bodies of successful ones only; a failed one fails the job or has a null body."""
+    failure = F.raise_error(F.concat(F.lit("fetch failed with status "), F.coalesce(F.col("status").cast("string"), F.lit("none")),
                                      F.lit(" for "), F.col("feed"), F.lit(" "), F.col("request")))
     checked = F.when(F.col("status") == F.lit(200), F.col("body")).otherwise(
         failure if fail_on_error else F.lit(None).cast("string"))
@@ -128,12 +143,12 @@ def fetched_as_landed(fetched: DataFrame, landed_at: F.Column | None = None) ->
                           F.col("tick").alias("polled_at"), when.alias("landed_at"), F.col("body").alias("content"))
 
 
-def backfill_missing_polls(landed: DataFrame, fetch: FetchFn, max_rounds: int = 3,
+def backfill_missing_polls(landed: DataFrame, fetch: FetchFn | DataFrame, max_rounds: int = 3,
                            partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Fetch missing ticks again, round after round, until none is missing or the rounds run out.
 
-    Each round fetches only the ticks still missing (a failed fetch leaves
-    its tick missing for the next round), adds the bodies to the landed
+    Each round fetches only the ticks still missing (a failed fetch or an
+    unusable body leaves its tick missing for the next round), adds the bodies to the landed
     rows and checkpoints the result, which cuts the lineage
     so later rounds do not refetch.  Returns all landed rows after the last
     round (original and fetched).
@@ -142,7 +157,7 @@ def backfill_missing_polls(landed: DataFrame, fetch: FetchFn, max_rounds: int =
     for _ in range(max_rounds):
         todo = missing_polls(current)
         fetched = fetch_snapshots(poll_requests(todo), fetch, partitions, fail_on_error=False)
-        new_rows = fetched_as_landed(fetched.where(F.col("body").isNotNull())).select(*current.columns)
+        new_rows = usable_deliveries(fetched_as_landed(fetched.where(F.col("body").isNotNull()))).select(*current.columns)
         current = current.unionByName(new_rows)
         if checkpoint:
             current = current.checkpoint(eager=True)
