@@ -11,8 +11,8 @@ from surgecast.llm.columns import BLANKS, let, slide, split_words
 from surgecast.llm.storage import stored
 
 # Traits of a text and the least spread that their thresholds assume, so that a group in which a trait hardly varies
-# doesn't reject ordinary texts.
-TRAITS = {"symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.05, "word_length": 1.0}
+# doesn't reject ordinary texts. Repeated passages are left to the base rules: good texts have them up to that limit.
+TRAITS = {"symbol_share": 0.02, "dup_line_share": 0.1, "word_length": 1.0}
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -79,8 +79,8 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", grou
 
     Returns ``key``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed and kept. A text fails
     the base rules with fewer than ten words or with more than a fifth of its words in repeated passages. The adaptive
-    rules reject texts far beyond the usual share of symbols, repeated lines or repeated passages, or the usual word
-    length, of their group, in which copies of a text count once. Null and empty texts have no words and fail. A null language or source is a group of its
+    rules reject texts far beyond the usual share of symbols or repeated lines, or the usual word length, of their
+    group, in which copies of a text count once. Null and empty texts have no words and fail. A null language or source is a group of its
     own. Repeated rows are judged alike, an empty table gives no rows, and other columns are not read.
     """
     counted = docs.select(F.col(key), *[F.col(g).alias(f"group_{i}") for i, g in enumerate(groups)],
@@ -90,7 +90,7 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", grou
     flat = counted.select(key, *names, "text_hash", "c.n_words", "c.word_chars", "c.n_symbols", "c.lines.n_dup_lines", "c.lines.n_lines", "c.n_repeat_words")
     rated = stored(flat.withColumns({
         "symbol_share": over(F.col("n_symbols"), F.col("word_chars")), "dup_line_share": over(F.col("n_dup_lines"), F.col("n_lines")),
-        "repeat_share": over(F.col("n_repeat_words"), F.col("n_words")), "word_length": over(F.col("word_chars"), F.col("n_words")),
+        "word_length": over(F.col("word_chars"), F.col("n_words")),
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
     }), "quality")
     usual = thresholds(rated.where("not base_failed").dropDuplicates([*names, "text_hash"]), names, reach, least_rows)

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from surgecast.llm.quality import quality_rules
+from surgecast.llm.quality import TRAITS, quality_rules
 
 
 def prose(rng, mark=""):
@@ -24,3 +24,14 @@ def test_junk_does_not_set_its_own_limit(spark, copied):
     docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string, source string")
     kept = {r.doc_id for r in quality_rules(docs).where("kept").collect()}
     assert kept == {r[0] for r in good}
+
+
+def test_every_threshold_can_reject(spark):
+    """For each trait, a made-up text that passes the base rules and is rejected."""
+    rng = random.Random(4)
+    odd = {"symbol_share": prose(rng, "#*|"), "dup_line_share": "\nyes\n".join(prose(rng).split()), "word_length": prose(rng, "abcdefghijkl")}
+    assert odd.keys() == TRAITS.keys()
+    docs = spark.createDataFrame([(i, prose(rng), "en", "a") for i in range(250)] + [(1000 + i, t, "en", "a") for i, t in enumerate(odd.values())],
+                                 "doc_id long, text string, lang string, source string")
+    rejected = {r.doc_id: r.base_failed for r in quality_rules(docs).where("not kept").collect()}
+    assert rejected == {1000: False, 1001: False, 1002: False}
