@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgecast.llm import fingerprints as marks
+from surgecast.llm.columns import let
 from surgecast.llm.decontamination import contaminated, shared_words
 from surgecast.llm.language import LanguageModel
 from surgecast.llm.lexicon import Codec
@@ -100,3 +102,24 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = KneserNey(docs.where(fold(7) != 2), order=3)
     return model.score(docs).select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint all documents and an edited version of each, whose second half comes from the next document.
+
+    ``near_edited`` and ``near_next`` are the shares of passages that a document has in common with these two.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digests", marks.passage_digests(F.col("text")))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
+    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    versions = marks.with_next(docs, "doc_id", ["text", "digests"], parts).withColumn("n_chars", F.char_length("text").cast("long"))
+    sketch = lambda digests: marks.sketch(digests, F.lit(marks.WIDTH))
+
+    def row(text: Column) -> Column:
+        return let(F.struct(marks.passage_digests(text).alias("edited"), F.col("digests").alias("own"), F.col("next_digests").alias("next")), lambda d: let(
+            F.struct(sketch(d["own"]).alias("own"), sketch(d["edited"]).alias("edited"), sketch(d["next"]).alias("next")), lambda s: F.struct(
+                F.sha2(text, 256).alias("edited_sha256"), marks.written(s["own"]).alias("fingerprint"), marks.written(s["edited"]).alias("edited_fingerprint"),
+                *[marks.likeness(marks.differing(s["own"], s[other], d["own"], d[other]), d["own"]).alias(f"near_{other}") for other in ("edited", "next")])))
+
+    return versions.select("doc_id", "n_chars", let(edited, row).alias("row")).select("doc_id", "n_chars", "row.*")
