@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.llm import fingerprints as marks
+from surgecast.llm.alignment import align_tokens, counted_links
 from surgecast.llm.columns import let
 from surgecast.llm.decontamination import contaminated, shared_words
 from surgecast.llm.language import LanguageModel
@@ -123,3 +124,12 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                 *[marks.likeness(marks.differing(s["own"], s[other], d["own"], d[other]), d["own"]).alias(f"near_{other}") for other in ("edited", "next")])))
 
     return versions.select("doc_id", "n_chars", let(edited, row).alias("row")).select("doc_id", "n_chars", "row.*")
+
+
+def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers over all documents and count how often each pair of ids ends together."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"), digest, "link_a", "link_b"), "alignment")
+    return counted_links(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
