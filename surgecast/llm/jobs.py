@@ -15,6 +15,7 @@ from surgecast.llm.language import LanguageModel
 from surgecast.llm.lexicon import Codec
 from surgecast.llm.perplexity import KneserNey
 from surgecast.llm.quality import quality_rules
+from surgecast.llm.search import build_index, search
 from surgecast.llm.sharding import hilbert_shards
 from surgecast.llm.similarity import near_duplicates
 from surgecast.llm.storage import stored
@@ -133,3 +134,8 @@ def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     kept = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"), digest, "link_a", "link_b"), "alignment")
     return counted_links(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's terms best, out of all documents."""
+    return search(build_index(table(spark, data_dir, "documents")), table(spark, data_dir, "benchmark"), limit=20)
