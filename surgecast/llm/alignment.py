@@ -26,8 +26,9 @@ from surgecast.llm.storage import Shipped
 # How the byte-level side splits a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Characters that are aligned together; bounds a worker's memory.
-CHUNK = 1_000_000
+# Characters that are aligned together, and documents whose links are looked up together; they bound a worker's memory.
+CHUNK = 250_000
+LOOKUP = 1000
 
 
 class Tokenizers:
@@ -171,7 +172,7 @@ def counted_links(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = table.arrays()
-        for batch in batches:
+        for batch in (b.slice(first, LOOKUP) for b in batches for first in range(0, max(b.num_rows, 1), LOOKUP)):
             link_a, link_b = (batch.column(batch.schema.get_field_index(c)) for c in ("link_a", "link_b"))
             at = np.searchsorted(known["keys"], link_b.flatten().to_numpy().astype(np.int64) << 32 | link_a.flatten().to_numpy())
             ends = np.append(0, np.cumsum(link_a.value_lengths().to_numpy()))
