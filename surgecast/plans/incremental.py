@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from surgecast.functions.columns import date_of_hour
 from surgecast.operators.flights import arrival_time, flight_statuses
 from surgecast.plans.hourly_state import STATE_SCHEMA, add_up, hourly_contributions, surcharge_from_totals
-from surgecast.plans.pricing import SURCHARGE_COLUMNS, hourly_surcharge
+from surgecast.plans.pricing import SURCHARGE_COLUMNS
 
 # ---------------------------------------------------------------------------
 # Versioned stored tables
@@ -71,19 +71,6 @@ def read_current(spark: SparkSession, store: str, schema: str) -> DataFrame:
 # Hourly surcharge for a range of dates
 
 
-def surcharge_for_dates(taxi: DataFrame, flights: DataFrame, rain: DataFrame, seats: DataFrame,
-                        from_date: str, to_date: str) -> DataFrame:
-    """Exactly the rows of the hourly surcharge whose date lies in [from_date, to_date].
-
-    Hours come from each document's own timestamp, so every delivery is
-    parsed, but rows outside the range are dropped right after the parse,
-    before any shuffle or join.  When the landed data is kept in the lake
-    partitioned by document date, pass the pruned input and nothing else is
-    read.
-    """
-    return hourly_surcharge(taxi, flights, rain, seats, dates=(from_date, to_date))
-
-
 def replace_dates(spark: SparkSession, store: str, fresh: DataFrame, from_date: str, to_date: str) -> DataFrame:
     """Replace the chosen dates of the stored surcharge table with ``fresh`` rows; other dates stay."""
     current = read_current(spark, store, _SURCHARGE_SCHEMA)
@@ -214,6 +201,12 @@ def flight_status_upsert(spark: SparkSession, store: str, flights: DataFrame, ba
     return result.select(*FLIGHT_KEY, "status", "arrival_time", "polled_at", "sightings")
 
 
+def landed_between(df: DataFrame, since, cutoff) -> DataFrame:
+    """The rows that landed after ``since`` (None: from the start) and up to ``cutoff``."""
+    df = df.where(F.col("landed_at") <= ntz_literal(cutoff))
+    return df if since is None else df.where(F.col("landed_at") > ntz_literal(since))
+
+
 def landed_cutoffs(spark: SparkSession, landed: list[DataFrame], runs: int = 3) -> list:
     """``runs`` cutoff times that split the rows' landed_at range into roughly equal-count runs.
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgecast.functions.columns import date_of_hour
 from surgecast.operators import flights as fl
 from surgecast.operators import rain as rn
 from surgecast.operators import approx, forecast, hotspots, places, routes
 from surgecast.operators import taxi as tx
-from surgecast.plans import dashboard, hourly_state, incremental, pricing, reports
+from surgecast.plans import dashboard, date_index, hourly_state, incremental, pricing, reports
 from surgecast.session import fresh_work_dir
 from surgecast.sources import inference, landing, polling, writers
 from surgecast.sources.landed import read_landed, read_table
@@ -399,16 +400,33 @@ def _first_poll_date(spark: SparkSession, data_dir: str) -> str:
     return row["d"]
 
 
+def _stored_by_date(spark: SparkSession, data_dir: str) -> str:
+    """A new store of all deliveries with its date index, filled in three landed_at runs."""
+    feeds = _taxi(spark, data_dir), _flights(spark, data_dir), _rain(spark, data_dir)
+    store, since = fresh_work_dir(spark, "date-index"), None
+    for cutoff in incremental.landed_cutoffs(spark, list(feeds), runs=3):
+        date_index.add_deliveries(store, *[incremental.landed_between(f, since, cutoff) for f in feeds])
+        since = cutoff
+    return store
+
+
+def landed_date_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that the records of each landed file belong to, from an index that grows with every run."""
+    return date_index.landed_date_index(spark, _stored_by_date(spark, data_dir))
+
+
 def hourly_surcharge_date_range(spark: SparkSession, data_dir: str, from_date: str | None = None,
-                                to_date: str | None = None) -> DataFrame:
-    """Recompute the surcharge for a range of dates (default: the first polled date) and replace them in the store."""
+                                to_date: str | None = None, documents: str | None = None) -> DataFrame:
+    """Recompute the surcharge for a range of dates (default: the first polled date) and replace them in the store.
+
+    ``documents`` is a store of deliveries with a date index, by default a new one with all of them. Only the files that
+    it lists for these dates are read.
+    """
     from_date = from_date or _first_poll_date(spark, data_dir)
     to_date = to_date or from_date
-    fresh = incremental.surcharge_for_dates(_taxi(spark, data_dir), _flights(spark, data_dir), _rain(spark, data_dir),
-                                            _seats(spark, data_dir), from_date, to_date)
-    store = fresh_work_dir(spark, "surcharge-store")
-    incremental.replace_dates(spark, store, fresh, from_date, to_date)
-    return fresh
+    fresh = date_index.surcharge_for_dates(spark, documents or _stored_by_date(spark, data_dir), _seats(spark, data_dir), from_date, to_date)
+    stored = incremental.replace_dates(spark, fresh_work_dir(spark, "surcharge-store"), fresh, from_date, to_date)
+    return stored.where(date_of_hour("date_hour").between(from_date, to_date))
 
 
 def surcharge_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,18 +149,23 @@ def quarantine_rows(landed: DataFrame) -> DataFrame:
     return landed.select("feed", "file_name", "landed_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def run_name(landed: DataFrame) -> str:
+    """A name for these deliveries: the span of their landing times, their number and a digest of their names and contents."""
+    digest = F.sum(F.xxhash64("file_name", "landed_at", "content").cast("decimal(38,0)"))
+    about = landed.agg(*[x.cast("string") for x in (F.min("landed_at"), F.max("landed_at"), F.count("*"), digest)]).first()
+    return "_".join(re.sub("[^0-9]", "", x or "") for x in about)
+
+
 def land_snapshots(landed: DataFrame, lake_path: str, quarantine_path: str, run: str | None = None) -> DataFrame:
     """Write usable deliveries under ``feed=/date=`` folders, one document per line, and quarantine the rest.
 
     Every run adds to what earlier runs have landed: its files lie in a folder
     named for it below each date.  A run that is repeated under its name after
     a stop replaces its own files only, so each delivery is there exactly once.
-    The name defaults to the span of the deliveries' landing times and their
-    number.  Returns the landed rows.
+    The name defaults to :func:`run_name`, which tells different deliveries
+    apart.  Returns the landed rows.
     """
-    if run is None:
-        span = landed.agg(F.min("landed_at").cast("string"), F.max("landed_at").cast("string"), F.count("*").cast("string")).first()
-        run = "_".join(re.sub("[^0-9]", "", x or "") for x in span)
+    run = run or run_name(landed)
     rows = snapshot_rows(landed)
     replace_own = {"partitionOverwriteMode": "dynamic", "timestampNTZFormat": LAKE_TIME_FORMAT}
     parts = F.pmod(F.xxhash64("file_name", "landed_at"), F.lit(FILES_PER_DATE))
@@ -171,8 +176,9 @@ def land_snapshots(landed: DataFrame, lake_path: str, quarantine_path: str, run:
     return rows
 
 
-def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Read the landed lake back: feed, date, file_name, snapshot_id, landed_at, document."""
-    schema = "file_name string, snapshot_id string, landed_at timestamp_ntz, document string, feed string, date string"
+def read_lake(spark: SparkSession, lake_path: str, run: str | None = None) -> DataFrame:
+    """Read the landed lake back, or what one run has added: feed, date, file_name, snapshot_id, landed_at, document."""
+    schema = "file_name string, snapshot_id string, landed_at timestamp_ntz, document string, feed string, date string, run string"
     lake = spark.read.schema(schema).option("timestampNTZFormat", LAKE_TIME_FORMAT).json(lake_path)
+    lake = lake.where(F.col("run") == f"r{run}") if run else lake
     return lake.select("feed", "file_name", "snapshot_id", "date", "landed_at", "document")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from surgecast.functions.columns import clock_text, is_json_name, is_valid_json
 from surgecast.settings import FEED_FOLDERS, POLL_SECONDS
 from surgecast.sources.landed import main_array_size
+from surgecast.sources.landing import land_snapshots, read_lake
 
 # Feed name -> pattern of the poll time in a snapshot file name.
 FILE_TIME_FORMATS = {"taxi": "yyyyMMdd_HHmmss", "rain": "yyyyMMdd_HHmm", "flight": "yyyyMMdd_HHmmss"}
@@ -143,6 +144,26 @@ def fetched_as_landed(fetched: DataFrame, landed_at: F.Column | None = None) ->
                           F.col("tick").alias("polled_at"), when.alias("landed_at"), F.col("body").alias("content"))
 
 
+def fetch_and_land(requests: DataFrame, fetch: FetchFn | DataFrame, work: str, partitions: int | None = None) -> DataFrame:
+    """Fetch the requests and land their bodies in ``work/lake``, each feed and date as a job of its own.
+
+    A job fails with any request that isn't answered with status 200: its date lands nothing, so that it can be fetched
+    again as a whole, while the other dates land.  Bodies that aren't JSON go to ``work/quarantine``.  Nothing is
+    fetched twice, as the answers are stored first.  Returns feed, date, requests, failed and landed, the number of
+    documents in the lake.
+    """
+    spark = requests.sparkSession
+    answers = fetch_snapshots(requests, fetch, partitions, fail_on_error=False)
+    answers.withColumn("date", F.to_date("tick").cast("string")).write.parquet(f"{work}/answers")
+    answers = spark.read.parquet(f"{work}/answers")
+    failed = F.count_if(~F.col("status").eqNullSafe(200)).alias("failed")
+    dates = answers.groupBy("feed", "date").agg(F.count("*").alias("requests"), failed)
+    complete = answers.join(dates.where("failed = 0").select("feed", "date"), ["feed", "date"], "left_semi")
+    land_snapshots(fetched_as_landed(complete), f"{work}/lake", f"{work}/quarantine", "fetched")
+    landed = read_lake(spark, f"{work}/lake").groupBy("feed", "date").agg(F.count("*").alias("landed"))
+    return dates.join(landed, ["feed", "date"], "left").select("feed", "date", "requests", "failed", F.coalesce("landed", F.lit(0)).cast("long").alias("landed"))
+
+
 def backfill_missing_polls(landed: DataFrame, fetch: FetchFn | DataFrame, max_rounds: int = 3,
                            partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Fetch missing ticks again, round after round, until none is missing or the rounds run out.

@@ -13,6 +13,7 @@ from conftest import data_root
 from surgecast.operators import places, taxi as tx
 from surgecast.operators.numbering import number_rows
 from surgecast.plans import incremental, jobs, pricing, reports
+from surgecast.plans.pricing import hourly_surcharge
 from surgecast.sources.landed import read_landed, read_table
 from surgecast.sources.seats import seat_table
 
@@ -147,8 +148,8 @@ def test_date_range_equals_filtered_full_result(spark):
     d = _dir("sf0.01")
     full = jobs.hourly_surcharge(spark, d).collect()
     dates = sorted({r["date_hour"][:10] for r in full})
-    part = incremental.surcharge_for_dates(*(read_landed(spark, d, f) for f in ("taxi", "flight", "rain")),
-                                           seat_table(read_table(spark, d, "aircraft_seats")), dates[-1], dates[-1])
+    part = hourly_surcharge(*(read_landed(spark, d, f) for f in ("taxi", "flight", "rain")),
+                            seat_table(read_table(spark, d, "aircraft_seats")), dates=(dates[-1], dates[-1]))
     assert sorted(map(tuple, part.collect())) == sorted(tuple(r) for r in full if r["date_hour"][:10] == dates[-1])
 
 
