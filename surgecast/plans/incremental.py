@@ -30,7 +30,8 @@ def ntz_literal(value) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-_COMMIT_SCHEMA = "number bigint, version string, progress timestamp_ntz"
+# ``seen`` holds digests of the deliveries that had landed at the very moment of ``progress``.
+_COMMIT_SCHEMA = "number bigint, version string, progress timestamp_ntz, seen array<bigint>"
 
 
 def _commits(store: str) -> str:
@@ -48,13 +49,13 @@ def read_marker(spark: SparkSession, store: str) -> dict | None:
     return last.asDict() if last else None
 
 
-def commit_version(spark: SparkSession, store: str, df: DataFrame, progress) -> str:
+def commit_version(spark: SparkSession, store: str, df: DataFrame, progress, seen: list[int] | None = None) -> str:
     """Write ``df`` as a new version and then add the commit that makes it current; nothing is overwritten."""
     last = read_marker(spark, store)
     version = uuid.uuid4().hex
     path = f"{store}/v={version}"
     df.write.mode("errorifexists").parquet(path)
-    commit = spark.createDataFrame([(last["number"] + 1 if last else 0, version, progress)], _COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(last["number"] + 1 if last else 0, version, progress, seen)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(_commits(store))
     return path
 
@@ -67,6 +68,30 @@ def read_current(spark: SparkSession, store: str, schema: str) -> DataFrame:
     return spark.read.parquet(f"{store}/v={marker['version']}")
 
 
+def delivery_digest() -> F.Column:
+    return F.xxhash64("file_name", "landed_at", "content")
+
+
+def not_processed(landed: DataFrame, marker: dict | None, cutoff) -> DataFrame:
+    """The rows up to ``cutoff`` that the stored progress doesn't cover.
+
+    Files can share their landing time with the last ones of a run and arrive only after it. They are told by their
+    digests; a copy of a file that was there, landed at that same moment, counts as that file.
+    """
+    rows = landed.where(F.col("landed_at") <= ntz_literal(cutoff))
+    if marker is None or marker["progress"] is None:
+        return rows
+    since, seen = ntz_literal(marker["progress"]), F.lit(marker["seen"] or []).cast("array<bigint>")
+    return rows.where(F.col("landed_at") >= since).where((F.col("landed_at") > since) | ~F.array_contains(seen, delivery_digest()))
+
+
+def landed_at_end(frames: list[DataFrame], marker: dict | None, cutoff) -> list[int]:
+    """Digests of the deliveries that landed exactly at ``cutoff``, with those that an earlier run saw there."""
+    before = marker["seen"] or [] if marker and marker["progress"] == cutoff else []
+    found = [r[0] for df in frames for r in df.where(F.col("landed_at") == ntz_literal(cutoff)).select(delivery_digest()).distinct().collect()]
+    return sorted({*before, *found})
+
+
 # ---------------------------------------------------------------------------
 # Hourly surcharge for a range of dates
 
@@ -92,19 +117,17 @@ def add_new_files(spark: SparkSession, store: str, taxi: DataFrame, flights: Dat
                   seats: DataFrame, cutoff) -> DataFrame:
     """Add the rows landed after the stored progress and up to ``cutoff`` to the stored hourly state.
 
-    Only these rows are read: everything earlier is in the state already. The state has one row per hour and landing
+    Only these rows are read: everything earlier is in the state already, but for files that share the last moment of a
+    run and arrived after it, which are added too. The state has one row per hour and landing
     date, so rewriting it costs little. Running the same cutoff again changes nothing. Returns the state.
     """
     marker = read_marker(spark, store)
-    since = marker["progress"] if marker else None
-    if since is None or since < cutoff:
-        def new(df: DataFrame) -> DataFrame:
-            df = df.where(F.col("landed_at") <= ntz_literal(cutoff))
-            return df if since is None else df.where(F.col("landed_at") > ntz_literal(since))
-
-        fresh = hourly_contributions(new(taxi), new(flights), new(rain), seats)
-        state = read_current(spark, store, STATE_SCHEMA).unionByName(add_up(fresh, "date_hour", "landed_on"))
-        commit_version(spark, store, add_up(state, "date_hour", "landed_on"), cutoff)
+    feeds = [taxi, flights, rain]
+    if marker is None or marker["progress"] <= cutoff:
+        new = [not_processed(df, marker, cutoff) for df in feeds]
+        if marker is None or marker["progress"] < cutoff or not all(df.isEmpty() for df in new):
+            state = read_current(spark, store, STATE_SCHEMA).unionByName(add_up(hourly_contributions(*new, seats), "date_hour", "landed_on"))
+            commit_version(spark, store, add_up(state, "date_hour", "landed_on"), cutoff, landed_at_end(feeds, marker, cutoff))
     return read_current(spark, store, STATE_SCHEMA)
 
 
@@ -116,9 +139,9 @@ def merge_new_files(spark: SparkSession, store: str, taxi: DataFrame, flights: D
     progress, so a run that stops between the two is finished by the next one. Rerunning the same cutoff is a no-op.
     """
     state = add_new_files(spark, f"{store}/state", taxi, flights, rain, seats, cutoff)
-    marker = read_marker(spark, f"{store}/hourly")
-    if marker is None or marker["progress"] < cutoff:
-        commit_version(spark, f"{store}/hourly", surcharge_from_totals(add_up(state, "date_hour")), cutoff)
+    done, priced = read_marker(spark, f"{store}/state"), read_marker(spark, f"{store}/hourly")
+    if priced is None or (priced["progress"], priced["seen"]) != (done["progress"], done["seen"]):
+        commit_version(spark, f"{store}/hourly", surcharge_from_totals(add_up(state, "date_hour")), done["progress"], done["seen"])
     return read_current(spark, f"{store}/hourly", _SURCHARGE_SCHEMA)
 
 
@@ -173,18 +196,17 @@ def upsert_flight_batch(spark: SparkSession, store: str, flights_batch: DataFram
     The stored rows and the batch's observations are unioned and reduced
     with the same latest-wins rule, so the final table does not depend on
     how rows were split into batches.  The marker records ``progress``
-    (the batch's last landed_at); rows that landed at or before the stored
-    progress are in the table already and are left out.
+    (the batch's last landed_at); rows that an earlier batch has covered are
+    in the table already and are left out.
     """
     marker = read_marker(spark, store)
-    if marker is not None and marker["progress"] is not None and progress is not None and marker["progress"] >= progress:
+    new = not_processed(flights_batch, marker, progress)
+    if marker is not None and (marker["progress"] > progress or marker["progress"] == progress and new.isEmpty()):
         return read_current(spark, store, _FLIGHT_SCHEMA)
-    if marker is not None and marker["progress"] is not None:
-        flights_batch = flights_batch.where(F.col("landed_at") > ntz_literal(marker["progress"]))
-    obs = flight_observations(flights_batch).withColumn("n", F.lit(1).cast("long"))
+    obs = flight_observations(new).withColumn("n", F.lit(1).cast("long"))
     current = read_current(spark, store, _FLIGHT_SCHEMA).withColumnRenamed("sightings", "n")
     both = current.select(*obs.columns).unionByName(obs)
-    commit_version(spark, store, _latest_per_key(both), progress)
+    commit_version(spark, store, _latest_per_key(both), progress, landed_at_end([flights_batch], marker, progress))
     return read_current(spark, store, _FLIGHT_SCHEMA)
 
 

@@ -20,9 +20,9 @@ from surgecast.operators import flights as fl
 from surgecast.operators import rain as rn
 from surgecast.operators import approx, forecast, hotspots, places, routes
 from surgecast.operators import taxi as tx
-from surgecast.plans import dashboard, date_index, hourly_state, incremental, pricing, reports
+from surgecast.plans import dashboard, date_index, hourly_state, incremental, pricing, publishing, reports
 from surgecast.session import fresh_work_dir
-from surgecast.sources import inference, landing, polling, writers
+from surgecast.sources import inference, landing, packing, polling, writers
 from surgecast.sources.landed import read_landed, read_table
 from surgecast.sources.seats import seat_table as typed_seats
 from surgecast.sources.seats import seat_table_conflicts as seat_conflicts
@@ -292,6 +292,11 @@ def land_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -
     return landing.read_lake(spark, f"{work}/lake")
 
 
+def pack_landed_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Pack usable documents into lake files that roll at 512 KiB, and list these files."""
+    return packing.pack_landed_documents(landing.all_landed(spark, data_dir), out or fresh_work_dir(spark, "packed"))
+
+
 def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files delivered more than once into a landing folder."""
     return landing.duplicate_landed_files(landing.all_landed(spark, data_dir))
@@ -361,6 +366,33 @@ def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.nearest_place(points, read_table(spark, data_dir, "places"), radius=0.002)
 
 
+def publish_service_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write all outputs of the service in one run and report rows and totals per output and date.
+
+    ``out`` keeps the outputs of every run and may hold earlier ones. The new set becomes current as a whole.
+    """
+    def write(folder: str) -> DataFrame:
+        day = lambda column: F.substring(F.col(column).cast("string"), 1, 10)
+        surcharge = hourly_surcharge(spark, data_dir, f"{folder}/surcharge")
+        frames = dashboard_frames(spark, data_dir, f"{folder}/frames")
+        counts = taxi_count_extract(spark, data_dir, f"{folder}/taxi_counts")
+        flights = flight_extract(spark, data_dir, f"{folder}/flights")
+        verdicts = landing.validate_landed_files(landing.all_landed(spark, data_dir)).where("verdict <> 'ok'")
+        writers.write_quarantine(verdicts, f"{folder}/quarantine")
+        hours = frames.withColumn("date_hour", F.concat_ws("T", "date", F.lpad(F.col("hour").cast("string"), 2, "0")))
+        points = dashboard.taxi_geojson_frames(hours, _taxi(spark, data_dir))
+        dashboard.write_geojson_frames(points, f"{folder}/geojson")
+        parts = [publishing.by_date("surcharge", surcharge, day("date_hour"), "surcharge"), publishing.by_date("frames", frames, day("date"), "surcharge"),
+                 publishing.by_date("taxi_counts", counts, day("timestamp"), "count"), publishing.by_date("flights", flights, day("arrival_time"), "duration"),
+                 publishing.by_date("quarantine", spark.read.parquet(f"{folder}/quarantine"), day("landed_at"), None)]
+        report = parts[0]
+        for part in parts[1:]:
+            report = report.unionByName(part)
+        return report
+
+    return publishing.publish(spark, out or fresh_work_dir(spark, "outputs"), write)
+
+
 # ---------------------------------------------------------------------------
 # Approximate statistics, clustering and forecasting
 

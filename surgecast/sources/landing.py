@@ -133,13 +133,13 @@ def one_line(content: str = "content") -> Column:
     return F.trim(F.regexp_replace(F.col(content), r"[\r\n]+[ \t]*", ""))
 
 
-def snapshot_rows(landed: DataFrame) -> DataFrame:
-    """Usable deliveries as lake rows: feed, file_name, snapshot_id, date, landed_at, document."""
+def snapshot_rows(landed: DataFrame, *more: str) -> DataFrame:
+    """Usable deliveries as lake rows: feed, file_name, snapshot_id, date, landed_at, document and ``more`` columns."""
     usable = landed.where(is_json_name("file_name")).where(is_valid_json("content"))
     sid = F.regexp_replace(base_name("file_name"), r"\.json$", "")
     date = F.concat_ws("-", F.substring(sid, 1, 4), F.substring(sid, 5, 2), F.substring(sid, 7, 2))
     return usable.select("feed", "file_name", sid.alias("snapshot_id"), date.alias("date"), "landed_at",
-                         one_line("content").alias("document"))
+                         one_line("content").alias("document"), *more)
 
 
 def quarantine_rows(landed: DataFrame) -> DataFrame:

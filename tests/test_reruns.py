@@ -42,6 +42,31 @@ def test_upsert_counts_each_file_once(spark):
     assert [r.sightings for r in again.collect()] == [3]
 
 
+def test_runs_with_equal_landing_times_keep_each_other(spark):
+    work = fresh_work_dir(spark, "lake")
+    at = datetime(2023, 3, 6, 9)
+    for name in ("a", "b"):
+        rows = [("taxi", f"taxi/20230306_{name}.json", at, at, "{}")]
+        landing.land_snapshots(spark.createDataFrame(rows, LANDED), f"{work}/lake", f"{work}/quarantine")
+    assert landing.read_lake(spark, f"{work}/lake").count() == 2
+
+
+def test_files_that_arrive_at_the_last_moment_of_a_run(spark):
+    """The second run finds a file that landed at the very time up to which the first one had read."""
+    at = datetime(2023, 3, 6, 9)
+    doc = lambda k: f'{{"flightStatuses": [{{"flightNumber": "{k}", "operationalTimes": {{"publishedArrival": {{"dateLocal": "2023-03-06T08:00:00.000"}}}}}}]}}'
+    rows = [(f"flights/{k}.json", at, at, doc(k)) for k in (1, 2)]
+    schema = LANDED.removeprefix("feed string, ")
+    seats = spark.createDataFrame([], "iata_code string, seats int, name string")
+    store, none = fresh_work_dir(spark, "moment"), spark.createDataFrame([], schema)
+    for there in (rows[:1], rows, rows):
+        flights = spark.createDataFrame(there, schema)
+        current = incremental.flight_status_upsert(spark, f"{store}/flights", flights, [at])
+        assert sorted((r.flight_number, r.sightings) for r in current.collect()) == [(str(k + 1), 1) for k in range(len(there))]
+        state = incremental.add_new_files(spark, f"{store}/hours", none, flights, none, seats, at)
+        assert [r.flights for r in state.collect()] == [len(there)]
+
+
 def test_valid_json(spark):
     texts = {'{"a":1}': True, " [1, 2]\n": True, "null": True, '{"a":1}]': False, '{"a":1}] junk': False, "{'a':1}": False, '{"a":1} {"b":2}': False, '{"a":': False,
              "": False, '1,"w":0': False, '{"a":1},': False, None: False}
