@@ -7,12 +7,12 @@ rows kept back from the training makes the scores probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +22,7 @@ from surgecast.llm.storage import Shipped
 
 BUCKETS = 1 << 13
 LONGEST = 3
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 # Characters of one text that are counted at once; bounds memory for very long texts.

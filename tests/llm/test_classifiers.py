@@ -19,7 +19,8 @@ def words(rng, lang, n):
 def test_language(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(words(rng, lang := rng.choice(list(SYLLABLES)), rng.randrange(3, 60))), lang, 0.5) for i in range(400)]
-    odd = [(1000, None, "aa", 0.0), (1001, "", "bb", 0.0), (1002, "12 !? _", "aa", 0.0), (1003, rows[0][1], None, 0.0), (1004, rows[0][1] * 3000, rows[0][2], 0.0)]
+    odd = [(1000, None, "aa", 0.0), (1001, "", "bb", 0.0), (1002, "12 !? _", "aa", 0.0), (1003, rows[0][1], None, 0.0), (1004, rows[0][1] * 3000, rows[0][2], 0.0),
+           (1005, "\u00bd 12", "aa", 0.0), (1006, "\u2460\u2461 \u2167", "bb", 0.0)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, score double")
     model = LanguageModel(docs.where("doc_id % 3 <> 1"))
     got = {r.doc_id: r for r in model.predict(docs).collect()}
@@ -27,7 +28,7 @@ def test_language(spark):
     unseen = [r for r in rows if r[0] % 3 == 1]
     assert sum(got[r[0]].lang_pred == r[2] for r in unseen) > 0.97 * len(unseen)
     assert all(0 <= r.score <= 1 for r in got.values())
-    assert [(got[i].lang_pred, got[i].score) for i in (1000, 1001, 1002)] == [("und", 0.0)] * 3
+    assert [(got[i].lang_pred, got[i].score) for i in (1000, 1001, 1002, 1005, 1006)] == [("und", 0.0)] * 5
     assert got[1003].lang_pred == got[0].lang_pred == got[1004].lang_pred
     assert {r.lang_pred for r in LanguageModel(docs.limit(0)).predict(docs).collect()} == {"und"}
 
