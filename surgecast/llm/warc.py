@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END = b"\r\n"
+BREAKS = r"[\r\n]+"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 RECORD = "record_id string, url string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string, intact boolean"
 
@@ -31,7 +33,7 @@ def digest(data: bytes) -> str:
 
 def head(first: str, fields: dict[str, object]) -> bytes:
     """Header lines; line breaks within a value would end its field and become blanks."""
-    lines = [f"{k}: {' '.join(str(v).split())}" for k, v in fields.items() if v is not None]
+    lines = [f"{k}: {re.sub(BREAKS, ' ', str(v))}" for k, v in fields.items() if v is not None]
     return END.join([first.encode(), *(x.encode() for x in lines), b"", b""])
 
 
@@ -95,8 +97,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     slim = pages.select(F.col(key).alias("id"), F.sha1(body).alias("same")).where(F.octet_length(body) >= least_bytes)
     first = slim.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = slim.join(first, "same").where("id <> first").select("id", F.col("first").cast("string").alias("refers_to")).distinct()
-    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("body")).join(again, "id", "left")
+    again = slim.join(first, "same").where("id <> first").select("id", "same", F.col("first").cast("string").alias("refers_to")).distinct()
+    # A key may come with different payloads, so both tell which row refers to an earlier one.
+    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("body"), F.sha1(body).alias("same")).join(again, ["id", "same"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid

@@ -28,6 +28,17 @@ def test_round_trip(spark):
     assert warc.write_archives(frame.limit(0), folder).count() == 0
 
 
+def test_one_key_with_several_payloads(spark):
+    """Each payload can be found, whichever row of a repeated key holds it; blanks in addresses stay."""
+    pages = [(1, "http://h/a  b", "one"), (2, "http://h/c", "one"), (2, "http://h/d", "two"), (3, "http://h/e", "two"), (None, "http://h/f", "one")]
+    folder = fresh_work_dir(spark, "archives")
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)
+    rows = warc.read_archives(spark.createDataFrame(warc.write_archives(frame, folder).collect()), folder).collect()
+    got = sorted((r.url, r.record_type, r.refers_to, bytes(r.payload or b"").decode()) for r in rows)
+    assert got[:4] == [("http://h/a  b", "response", None, "one"), ("http://h/c", "revisit", "1", ""), ("http://h/d", "response", None, "two"), ("http://h/e", "revisit", "2", "")]
+    assert len(got) == 5
+
+
 def test_damage():
     whole = warc.record("1", "http://h", b"payload", None, "2020-01-01T00:00:00Z")
     assert [r["payload"] for r in warc.read_records(io.BytesIO(whole * 3))] == [b"payload"] * 3
