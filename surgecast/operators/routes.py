@@ -43,26 +43,51 @@ def route_stops(plans: DataFrame) -> DataFrame:
                         F.col("s")["finish_time"].alias("finish_time"))
 
 
+def _stops_with_visits(plans: DataFrame) -> F.Column:
+    """The solution with each stop's number and visit; no visit for stop 1, the depot and unknown ids.
+
+    Visits are looked up in the plan's own map, so no plan's stops ever leave its row.
+    """
+    def detailed(stop: F.Column, i: F.Column) -> F.Column:
+        visit = F.try_element_at(plans["data"]["visits"], stop["location_id"])
+        return F.struct((i + 1).alias("stop_no"), stop.alias("stop"), F.when((i > 0) & (stop["location_id"] != DEPOT), visit).alias("visit"))
+
+    return F.transform_values(plans["solution"], lambda _, stops: F.transform(stops, detailed))
+
+
 def route_stop_details(plans: DataFrame) -> DataFrame:
-    """Stops with the visit's window, duration and load (blank for stop 1, the depot and unknown visits).
+    """Stops with the visit's window, duration and load (blank for stop 1, the depot and unknown visits)."""
+    drivers = plans.select("plan_id", F.explode(_stops_with_visits(plans)).alias("driver", "stops"))
+    stops = drivers.select("plan_id", "driver", F.inline("stops"))
+    return stops.select("plan_id", "driver", "stop_no", "stop.location_id", "stop.location_name", "stop.arrival_time", "stop.finish_time",
+                        F.col("visit")["start"].alias("earliest"), F.col("visit")["end"].alias("latest"),
+                        F.col("visit")["duration"].cast("int").alias("duration"), F.col("visit")["load"].cast("int").alias("load"))
+
+
+def route_plan_check(plans: DataFrame) -> DataFrame:
+    """One row per limit that a plan breaks: plan_id, driver, kind, stop_no, location_id, allowed, actual.
 
-    The join is keyed by (plan, visit id), so it shuffles by plan and never
-    crosses plans.
+    ``early`` and ``late`` stops miss their visit's window, ``shift`` stops end after the driver's shift, depots too. For
+    ``overload`` the loads of all the driver's stops exceed the capacity; it has no stop. Times compare as HH:mm text, and
+    a missing value breaks nothing. Everything is checked inside the plan's row, without a shuffle.
     """
-    stops = route_stops(plans)
-    visits = route_visits(plans).select("plan_id", F.col("visit_id").alias("location_id"),
-                                        F.col("start").alias("earliest"), F.col("end").alias("latest"),
-                                        F.col("duration").alias("v_duration"), F.col("load").alias("v_load"))
-    joined = stops.join(visits, ["plan_id", "location_id"], "left")
-    blank = (F.col("stop_no") == 1) | F.coalesce(F.col("location_id") == F.lit(DEPOT), F.lit(False))
-
-    def keep(c):
-        return F.when(blank, F.lit(None)).otherwise(F.col(c))
-
-    return joined.select("plan_id", "driver", "stop_no", "location_id", "location_name", "arrival_time",
-                         "finish_time", keep("earliest").cast("string").alias("earliest"),
-                         keep("latest").cast("string").alias("latest"),
-                         keep("v_duration").cast("int").alias("duration"), keep("v_load").cast("int").alias("load"))
+    drivers = plans.select("plan_id", F.col("data")["fleet"].alias("fleet"), F.explode(_stops_with_visits(plans)).alias("driver", "stops"))
+    own = drivers.select("plan_id", "driver", F.coalesce("stops", F.array()).alias("stops"), F.try_element_at("fleet", "driver").alias("own"))
+
+    def breach(kind: str, broken: F.Column, allowed: F.Column, actual: F.Column, stop: F.Column | None = None) -> F.Column:
+        number, place = (stop["stop_no"], stop["stop"]["location_id"]) if stop is not None else (F.lit(None).cast("int"), F.lit(None).cast("string"))
+        return F.when(broken, F.struct(F.lit(kind).alias("kind"), number.alias("stop_no"), place.alias("location_id"),
+                                       allowed.cast("string").alias("allowed"), actual.cast("string").alias("actual")))
+
+    def of_stop(s: F.Column) -> F.Column:
+        arrival, finish, visit, end = s["stop"]["arrival_time"], s["stop"]["finish_time"], s["visit"], F.col("own")["shift_end"]
+        return F.array(breach("early", arrival < visit["start"], visit["start"], arrival, s), breach("late", arrival > visit["end"], visit["end"], arrival, s),
+                       breach("shift", finish > end, end, finish, s))
+
+    load = F.aggregate("stops", F.lit(0).cast("long"), lambda total, s: total + F.coalesce(s["visit"]["load"], F.lit(0)))
+    capacity = F.col("own")["capacity"]
+    broken = F.concat(F.flatten(F.transform("stops", of_stop)), F.array(breach("overload", load > capacity, capacity, load)))
+    return own.select("plan_id", "driver", F.inline(F.array_compact(broken)))
 
 
 def _total_deliveries() -> F.Column:

@@ -350,6 +350,11 @@ def route_stop_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_stop_details(_plans(spark, data_dir))
 
 
+def route_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery window, shift and capacity that a route plan breaks."""
+    return routes.route_plan_check(_plans(spark, data_dir))
+
+
 def route_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per plan."""
     return routes.route_delivery_totals(_plans(spark, data_dir))
