@@ -6,7 +6,7 @@ exactly: ``' S33'`` or ``'s33'`` are different stations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.functions.columns import hour_key, is_selected_station, is_wet
@@ -69,30 +69,33 @@ def hourly_rain_effect(landed: DataFrame, stations=RAIN_STATIONS) -> DataFrame:
     return per_doc.groupBy("date_hour").agg(F.sum("wet").cast("long").alias("rain_effect"))
 
 
+def wet_station_bits(stations=RAIN_STATIONS) -> Column:
+    """A number with one bit for each station, set where a snapshot's ``kept_flags`` have a wet reading of it."""
+    if len(stations) > 63:
+        raise ValueError("a number has room for 63 stations")
+    wet = lambda station: F.exists("kept_flags", lambda r: (r["station_id"] == station) & (r["wet"] == 1))
+    bits = F.lit(0).cast("long")
+    for i, station in enumerate(stations):
+        bits = bits.bitwiseOR(F.when(wet(station), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    return bits
+
+
 def hourly_wet_stations(landed: DataFrame, stations=RAIN_STATIONS) -> DataFrame:
     """Distinct selected stations with a wet reading per hour (0 to the number of stations).
 
-    An hour appears when it has at least one selected-station reading.  The
-    distinct set is bounded by the station list, so it is built per snapshot
-    and merged as a small array.
+    An hour appears when it has at least one selected-station reading.
     """
-    per_doc = rain_per_snapshot(landed, stations).where(F.col("kept") > 0).select(
-        "date_hour",
-        F.array_distinct(F.transform(F.filter("kept_flags", lambda r: r["wet"] == 1),
-                                     lambda r: r["station_id"])).alias("wet_ids"))
-    return per_doc.groupBy("date_hour").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("wet_ids")))).cast("long").alias("wet_stations"))
+    return hourly_rain_summary(landed, stations).select("date_hour", "wet_stations")
 
 
 def hourly_rain_summary(landed: DataFrame, stations=RAIN_STATIONS) -> DataFrame:
-    """Rain effect and wet stations per hour in one pass: ``date_hour, rain_effect, wet_stations``."""
-    per_doc = rain_per_snapshot(landed, stations).where(F.col("kept") > 0).select(
-        "date_hour", "wet",
-        F.array_distinct(F.transform(F.filter("kept_flags", lambda r: r["wet"] == 1),
-                                     lambda r: r["station_id"])).alias("wet_ids"))
+    """Rain effect and wet stations per hour in one pass: ``date_hour, rain_effect, wet_stations``.
+
+    A snapshot's wet stations are the bits of one number, so partial results keep their size however many are merged.
+    """
+    per_doc = rain_per_snapshot(landed, stations).where(F.col("kept") > 0).select("date_hour", "wet", wet_station_bits(stations).alias("stations"))
     return per_doc.groupBy("date_hour").agg(
-        F.sum("wet").cast("long").alias("rain_effect"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("wet_ids")))).cast("long").alias("wet_stations"))
+        F.sum("wet").cast("long").alias("rain_effect"), F.bit_count(F.bit_or("stations")).cast("long").alias("wet_stations"))
 
 
 def rain_station_coverage(landed: DataFrame, stations=RAIN_STATIONS) -> DataFrame:
