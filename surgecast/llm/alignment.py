@@ -11,6 +11,7 @@ the same space. Texts that either side doesn't give back byte by byte have no to
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,19 +110,17 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, key: s
 
     def align(found: list[tuple[list[int], list[int]]], sizes: tuple[np.ndarray, np.ndarray], write: Written) -> list[pa.Array]:
         counts = [np.array([len(f[side]) for f in found]) for side in (0, 1)]
-        ids = [np.fromiter((i for f in found for i in f[side]), np.int64, counts[side].sum()) for side in (0, 1)]
+        ids = [np.fromiter(chain.from_iterable(f[side] for f in found), np.int64, counts[side].sum()) for side in (0, 1)]
         ends = [np.cumsum(sizes[side][ids[side]]) for side in (0, 1)]
         a, b = ((e - sizes[side][ids[side]], e) for side, e in enumerate(ends))
         group = coalesced(*(np.concatenate(x) for x in zip(a, b)))
         group_a, group_b = np.split(group, [len(ids[0])])
         # In the text of the groups, each group's ids of one side follow those of the other.
-        at_a = np.arange(len(group_a)) + np.searchsorted(group_b, group_a)
-        at_b = np.arange(len(group_b)) + np.searchsorted(group_a, group_b, "right")
+        upto_a, upto_b = (np.cumsum(np.bincount(g, minlength=group.max(initial=-1) + 1)) for g in (group_a, group_b))
+        at_a, at_b = np.arange(len(group_a)) + np.append(0, upto_b)[group_a], np.arange(len(group_b)) + upto_a[group_b]
         line, after = np.empty(len(group), np.int64), np.full(len(group), ord(","))
         line[at_a], line[at_b] = ids[0], ids[1]
-        after[at_a[np.append(np.flatnonzero(np.diff(group_a)), len(group_a) - 1)] if len(group_a) else at_a] = ord("|")
-        last_b = np.append(np.flatnonzero(np.diff(group_b)), len(group_b) - 1) if len(group_b) else at_b
-        after[at_b[last_b]] = ord(";")
+        after[at_a[upto_a - 1]], after[at_b[upto_b - 1]] = ord("|"), ord(";")
         token_ends = np.cumsum(counts[0] + counts[1])
         after[token_ends[counts[0] > 0] - 1] = 0
         characters, lengths = write(line, after)
@@ -133,7 +132,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, key: s
         one, other = one[together], other[together]
         cuts = pa.array(np.append(0, np.cumsum(np.bincount(owner[other], minlength=len(found)))).astype(np.int32))
         links = [pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32))) for x in (ids[0][one], ids[1][other])]
-        return [*(pa.array(c) for c in (*counts, np.bincount(owner[last_b], minlength=len(found)))), groups, *links]
+        return [*(pa.array(c) for c in (*counts, np.bincount(owner[upto_b - 1], minlength=len(found)))), groups, *links]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(*files.value)
