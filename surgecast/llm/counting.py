@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from surgecast.llm.storage import ArrayFolder
@@ -34,11 +35,23 @@ def starts_of(parts: int) -> np.ndarray:
     return np.array([(k << 64) // parts for k in range(parts)], np.uint64)
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """Values with their first bytes together, then their second ones and so on: bytes that hardly differ take no room."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+
+
+def restored(data: bytes, dtype: type) -> np.ndarray:
+    """The values that ``squeezed`` was given."""
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size, -1).T.copy().view(dtype).reshape(-1)
+
+
 class Counter:
-    """Adds up counts of hashes and hands them out in packed parts."""
+    """Adds up counts of hashes and hands them out in packed parts, as rows that ``pack`` makes."""
 
-    def __init__(self, parts: int) -> None:
+    def __init__(self, parts: int, pack: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch] | None = None) -> None:
         self.starts, self.keys, self.counts, self.size = starts_of(parts), [], [], 0
+        self.pack = pack or packed
 
     def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         key, count = np.unique(keys, return_counts=True)
@@ -57,7 +70,7 @@ class Counter:
             at = np.append(np.searchsorted(key, self.starts), len(key))
             for part, (a, b) in enumerate(zip(at, at[1:])):
                 if b > a:
-                    yield packed(part, key[a:b], count[a:b].astype(np.uint32))
+                    yield self.pack(part, key[a:b], count[a:b].astype(np.uint32))
         self.keys, self.counts, self.size = [], [], 0
 
 
@@ -65,7 +78,20 @@ PACKED = "part int, keys binary, counts binary"
 
 
 def packed(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([keys.tobytes()]), pa.array([counts.tobytes()])], ["part", "keys", "counts"])
+    return row_of(part, keys.tobytes(), counts.tobytes())
+
+
+def packed_small(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys as distances from one to the next, which ``small_keys`` adds up again, and squeezed counts."""
+    return row_of(part, squeezed(np.diff(keys, prepend=keys.dtype.type(0))), squeezed(counts))
+
+
+def small_keys(data: bytes, dtype: type) -> np.ndarray:
+    return np.cumsum(restored(data, dtype), dtype=dtype)
+
+
+def row_of(part: int, keys: bytes, counts: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([keys], pa.binary()), pa.array([counts], pa.binary())], ["part", "keys", "counts"])
 
 
 def by_part(rows: DataFrame, finish: Callable[[int, list[bytes], list[bytes]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -99,12 +125,17 @@ class Lookup:
         for part, size in enumerate(self.sizes):
             a, b = cuts[part], cuts[part + 1]
             if size and b > a:
-                known = self.folder.read(f"{self.name}-keys-{part}", np.uint64)
-                at = np.minimum(np.searchsorted(known, keys[a:b]), size - 1)
-                found[a:b] = np.where(known[at] == keys[a:b], at + begin, -1)
+                at = self.places_in(part, keys[a:b])
+                found[a:b] = np.where(at >= 0, at + begin, -1)
             begin += size
         return found
 
+    def places_in(self, part: int, keys: np.ndarray) -> np.ndarray:
+        """The position of each key within a part that isn't empty, -1 where there is none."""
+        known = self.folder.read(f"{self.name}-keys-{part}", np.uint64)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, at, -1)
+
     def take(self, value: str, dtype: type, at: np.ndarray, width: int = 1) -> np.ndarray:
         """The values at the given positions in order; zero where the position is -1."""
         out = np.zeros((len(at), width), dtype)

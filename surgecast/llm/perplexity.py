@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surgecast.llm.counting import PACKED, Counter, Lookup, add_up, by_part, packed, starts_of
+from surgecast.llm.counting import PACKED, Counter, Lookup, add_up, by_part, packed, packed_small, restored, small_keys, squeezed, starts_of
 from surgecast.llm.hashing import STEP, mix, word_hashes
 from surgecast.llm.storage import ArrayFolder
 from surgecast.session import fresh_work_dir
@@ -28,12 +28,24 @@ END, START = mix(np.array([101, 102], np.uint64) * STEP)
 BATCH = 1_000_000
 
 
-def unmix(x: np.ndarray) -> np.ndarray:
-    """The value that ``mix`` turns into ``x``."""
-    back = lambda v, by: v ^ (v >> np.uint64(by)) ^ (v >> np.uint64(2 * by)) if 3 * by >= 64 else None
-    x = back(x, 31) * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    x = back(x, 27) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    return back(x, 30)
+# Odd factors that spread a number's bits over those before them.
+SPREAD = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+def scattered(x: np.ndarray, bits: int) -> np.ndarray:
+    """Numbers of ``bits`` bits, each turned into another one of as many bits that looks random."""
+    half, most = np.uint64((bits + 1) // 2), np.uint64((1 << bits) - 1)
+    for factor in SPREAD:
+        x = (x ^ (x >> half)) * np.uint64(factor) & most
+    return x ^ (x >> half)
+
+
+def gathered_up(x: np.ndarray, bits: int) -> np.ndarray:
+    """The numbers that ``scattered`` turns into ``x``."""
+    half, most = np.uint64((bits + 1) // 2), np.uint64((1 << bits) - 1)
+    for factor in reversed(SPREAD):
+        x = (x ^ (x >> half)) * np.uint64(pow(factor, -1, 1 << 64)) & most
+    return x ^ (x >> half)
 
 
 def tokens_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -69,14 +81,14 @@ class KneserNey:
         self.order = order
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counter = Counter(parts)
+            counter = Counter(parts, packed_small)
             for batch in batches:
                 for _, _, tokens, _ in tokens_of(batch.column(0)):
                     yield from counter.add(tokens)
             yield from counter.flush()
 
         def summed(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            return add_up([np.frombuffer(k, np.uint64) for k in keys], [np.frombuffer(c, np.uint32).astype(np.int64) for c in counts])
+            return add_up([small_keys(k, np.uint64) for k in keys], [restored(c, np.uint32).astype(np.int64) for c in counts])
 
         def keep_words(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
             key, count = summed(keys, counts)
@@ -89,7 +101,7 @@ class KneserNey:
             yield pa.RecordBatch.from_pydict({"part": [part], "size": [len(key)], "known": [known], "total": [total]})
 
         # The start token needs a place too, so its part is there even without words.
-        nothing = spark.createDataFrame([(int(np.searchsorted(starts_of(parts), START, "right")) - 1, b"", b"")], PACKED)
+        nothing = spark.createDataFrame([(int(np.searchsorted(starts_of(parts), START, "right")) - 1, squeezed(np.zeros(0, np.uint64)), squeezed(np.zeros(0, np.uint32)))], PACKED)
         rows = by_part(docs.select(text).mapInArrow(count_words, PACKED).union(nothing), keep_words, "part long, size long, known long, total long").collect()
         self.tokens, self.distinct = sum(r.total for r in rows), sum(r.known for r in rows)
 
@@ -99,15 +111,15 @@ class KneserNey:
                 sizes[r.part] = r["size"]
             if length < order and sum(sizes) >= 1 << 32:
                 raise ValueError(f"more distinct runs of {length} words than longer ones have room for")
-            return Lookup(folder, f"run{length}", sizes)
+            return Runs(folder, length, sizes, levels[-1]) if length > 1 else Lookup(folder, "run1", sizes)
 
         def counted(known: list[Lookup]) -> DataFrame:
             """Counts of the runs that are one word longer than the longest known ones."""
             def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                counter = Counter(parts)
+                counter = Counter(parts, packed_small)
                 for tokens, at, _ in gathered(batches):
                     places, depth = places_of(known, tokens, at, order)
-                    yield from counter.add(joined(places[-1])[depth >= len(known)])
+                    yield from counter.add(joined(places[-1], known[-1])[depth >= len(known)])
                 yield from counter.flush()
 
             return docs.select(text).mapInArrow(count_runs, PACKED)
@@ -115,20 +127,20 @@ class KneserNey:
         def keep_keys(length: int) -> Callable[[int, list[bytes], list[bytes]], Iterator[pa.RecordBatch]]:
             def keep(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
                 key, _ = summed(keys, counts)
-                folder.write(f"run{length}-keys-{part}", key)
+                write_keys(folder, length, part, key, levels[length - 2])
                 yield pa.RecordBatch.from_pydict({"part": [part], "size": [len(key)]})
 
             return keep
 
-        levels = [level(1, rows)]
+        levels: list[Lookup] = []
+        levels.append(level(1, rows))
         for length in range(2, order):
             levels.append(level(length, by_part(counted(levels), keep_keys(length), "part long, size long").collect()))
 
         def facts_of(key: np.ndarray, count: np.ndarray, shorter: Lookup) -> Iterator[pa.RecordBatch]:
             """For each shorter run: sum and number of counts 1, 2, 3 and more after it, and number of words before it."""
-            run = unmix(key[count > 0])
+            former, last = parted(key[count > 0], shorter)
             count = count[count > 0]
-            former, last = (run >> np.uint64(32)).astype(np.int64), (run & np.uint64(0xFFFFFFFF)).astype(np.int64)
             facts = np.stack([count, count == 1, count == 2, count >= 3], axis=1).astype(np.int64)
             by_former = np.argsort(former, kind="stable")
             heads = np.flatnonzero(np.diff(former[by_former], prepend=-1))
@@ -142,7 +154,7 @@ class KneserNey:
             for to, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
                     # Columns one by one pack better than rows.
-                    yield packed(to, place[a:b].astype(np.uint32), values[a:b].T)
+                    yield packed_small(to, place[a:b].astype(np.uint32), values[a:b].T.ravel())
 
         def about(length: int, part: int, size: int, count: np.ndarray) -> pa.RecordBatch:
             """What the driver needs to know of a part; goes through the later steps as a part of its own."""
@@ -151,7 +163,7 @@ class KneserNey:
 
         def keep_longest(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
             key, count = summed(keys, counts)
-            folder.write(f"run{order}-keys-{part}", key)
+            write_keys(folder, order, part, key, levels[-1])
             write_small(folder, f"run{order}-counts", part, count[:, None])
             yield from facts_of(key, count, levels[-1])
             yield about(order, part, len(key), count)
@@ -166,12 +178,12 @@ class KneserNey:
                     return
                 values = np.zeros((own.sizes[part], 5), np.int64)
                 for k, c in zip(keys, counts, strict=True):
-                    place = np.frombuffer(k, np.uint32).astype(np.int64) - sum(own.sizes[:part])
-                    values[place] += np.frombuffer(c, np.uint32).reshape(5, len(place)).T
+                    place = small_keys(k, np.uint32).astype(np.int64) - sum(own.sizes[:part])
+                    values[place] += restored(c, np.uint32).reshape(5, len(place)).T
                 write_small(folder, f"run{length}-facts", part, values)
                 if length > 1:
                     # Shorter runs count by how many words come before them.
-                    yield from facts_of(folder.read(f"run{length}-keys-{part}", np.uint64), values[:, 4], levels[length - 2])
+                    yield from facts_of(own.keys(part), values[:, 4], levels[length - 2])
                 yield about(length, part, own.sizes[part], values[:, 4])
 
             return keep
@@ -183,7 +195,7 @@ class KneserNey:
         sizes = [0] * parts
         for _, part, size, *_ in told[told[:, 0] == order].tolist():
             sizes[part] = size
-        self.levels = [*levels, Lookup(folder, f"run{order}", sizes)]
+        self.levels = [*levels, Runs(folder, order, sizes, levels[-1])]
         self.off = [discounts(told[told[:, 0] == length, 5:].sum(axis=0)) for length in range(1, order + 1)]
         _, _, _, wide, many, one, two, *_ = told[told[:, 0] == 1].sum(axis=0).tolist()
         self.wide = max(wide, 1)
@@ -251,9 +263,71 @@ def gathered(batches: Iterator[pa.RecordBatch], keyed: bool = False) -> Iterator
         yield together()
 
 
-def joined(place: np.ndarray) -> np.ndarray:
-    """Hashes of the runs made of each run and the one that ends a word earlier."""
-    return mix(np.roll(place, 1).astype(np.uint64) << np.uint64(32) | place.astype(np.uint64))
+def width_of(level: Lookup) -> int:
+    """Bits that hold every place of a level."""
+    return max(sum(level.sizes).bit_length(), 1)
+
+
+def joined(place: np.ndarray, level: Lookup) -> np.ndarray:
+    """Keys of the runs made of each run of a level and the one that ends a word earlier.
+
+    A key is no wider than the two places and begins at the highest bit, so that sorted keys lie close together.
+    """
+    width = width_of(level)
+    room = np.uint64((1 << width) - 1)
+    both = (np.roll(place, 1).astype(np.uint64) & room) << np.uint64(width) | place.astype(np.uint64) & room
+    return scattered(both, 2 * width) << np.uint64(64 - 2 * width)
+
+
+def parted(key: np.ndarray, level: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of a level that ``joined`` made each key of."""
+    width = width_of(level)
+    both = gathered_up(key >> np.uint64(64 - 2 * width), 2 * width)
+    return (both >> np.uint64(width)).astype(np.int64), (both & np.uint64((1 << width) - 1)).astype(np.int64)
+
+
+def write_keys(folder: ArrayFolder, length: int, part: int, key: np.ndarray, shorter: Lookup) -> None:
+    """Write sorted keys as their last 32 bits, and where the keys of each number made of the bits before begin."""
+    key = key >> np.uint64(64 - 2 * width_of(shorter))
+    head = (key >> np.uint64(32)).astype(np.int64)
+    folder.write(f"run{length}-keys-{part}", key.astype(np.uint32))
+    first, end = (head[0], head[-1] + 1) if len(head) else (0, 0)
+    folder.write(f"run{length}-heads-{part}", np.append(first, np.searchsorted(head, np.arange(first, end + 1))))
+
+
+class Runs(Lookup):
+    """The places of runs of two or more words, whose keys ``write_keys`` wrote."""
+
+    def __init__(self, folder: ArrayFolder, length: int, sizes: list[int], shorter: Lookup) -> None:
+        super().__init__(folder, f"run{length}", sizes)
+        self.unused = np.uint64(64 - 2 * width_of(shorter))
+
+    def stored(self, part: int) -> tuple[np.ndarray, int, np.ndarray]:
+        """A part's key endings, its first beginning, and where the keys of each beginning start."""
+        heads = self.folder.read(f"{self.name}-heads-{part}", np.int64)
+        return self.folder.read(f"{self.name}-keys-{part}", np.uint32), int(heads[0]), heads[1:]
+
+    def keys(self, part: int) -> np.ndarray:
+        """All keys of a part in order."""
+        tails, first, starts = self.stored(part)
+        heads = np.repeat(np.arange(len(starts) - 1) + first, np.diff(starts)).astype(np.uint64)
+        return (heads << np.uint64(32) | tails.astype(np.uint64)) << self.unused
+
+    def places_in(self, part: int, keys: np.ndarray) -> np.ndarray:
+        tails, first, starts = self.stored(part)
+        keys = keys >> self.unused
+        head, tail = (keys >> np.uint64(32)).astype(np.int64) - first, keys.astype(np.uint32)
+        inside = (head >= 0) & (head < len(starts) - 1)
+        head = np.where(inside, head, 0)
+        low, end = starts[head], starts[head + 1]
+        high = end
+        # All keys are searched for at once, each among those with its own beginning.
+        for _ in range(int((end - low).max()).bit_length()):
+            middle = (low + high) >> 1
+            after = (low < high) & (tails[np.minimum(middle, len(tails) - 1)] < tail)
+            low, high = np.where(after, middle + 1, low), np.where(after, high, middle)
+        found = inside & (low < end) & (tails[np.minimum(low, len(tails) - 1)] == tail)
+        return np.where(found, low, -1)
 
 
 def places_of(levels: list[Lookup], tokens: np.ndarray, at: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -266,9 +340,9 @@ def places_of(levels: list[Lookup], tokens: np.ndarray, at: np.ndarray, order: i
     depth = np.arange(len(tokens)) - np.repeat(begin, np.diff(np.append(begin, len(tokens))))
     distinct, back = np.unique(tokens, return_inverse=True)
     places = [levels[0].find(distinct)[back]]
-    for length, level in enumerate(levels[1:], 2):
+    for length, (shorter, level) in enumerate(zip(levels, levels[1:]), 2):
         last = places[-1]
-        distinct, back = np.unique(joined(last), return_inverse=True)
+        distinct, back = np.unique(joined(last, shorter), return_inverse=True)
         inside = (depth >= length - 1) & (last >= 0) & (np.roll(last, 1) >= 0)
         places.append(np.where(inside, level.find(distinct)[back], -1))
     return places, depth

@@ -10,8 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from surgecast.llm.hashing import mix
-from surgecast.llm.perplexity import KneserNey, discounts, unmix
+from surgecast.llm.perplexity import KneserNey, discounts, gathered_up, scattered
 
 
 def tokens(text):
@@ -79,9 +78,11 @@ def test_nothing_to_learn_from(spark):
     assert KneserNey(docs).score(docs.limit(0)).count() == 0
 
 
-def test_unmix():
-    x = np.random.default_rng(1).integers(0, 1 << 63, 1000).astype(np.uint64)
-    assert (unmix(mix(x)) == x).all()
+@pytest.mark.parametrize("bits", [2, 7, 40, 64])
+def test_scattered_numbers_come_back(bits):
+    x = np.unique(np.random.default_rng(1).integers(0, (1 << bits) - 1, 1000, dtype=np.uint64, endpoint=True))
+    there = scattered(x, bits)
+    assert (gathered_up(there, bits) == x).all() and len(np.unique(there)) == len(x) and int(there.max()) < 1 << bits
 
 
 def by_triples(train, texts):
