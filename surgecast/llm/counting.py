@@ -139,7 +139,9 @@ class Lookup:
     def take(self, value: str, dtype: type, at: np.ndarray, width: int = 1) -> np.ndarray:
         """The values at the given positions in order; zero where the position is -1."""
         out = np.zeros((len(at), width), dtype)
-        order = np.argsort(at, kind="stable")
+        # Places of sorted keys are in order already, which a stable sort notices.
+        order = np.flatnonzero(at >= 0)
+        order = order[np.argsort(at[order], kind="stable")]
         ends = np.append(0, np.cumsum(self.sizes))
         cuts = np.searchsorted(at[order], ends)
         for part, size in enumerate(self.sizes):

@@ -119,7 +119,8 @@ class KneserNey:
                 counter = Counter(parts, packed_small)
                 for tokens, at, _ in gathered(batches):
                     places, depth = places_of(known, tokens, at, order)
-                    yield from counter.add(joined(places[-1], known[-1])[depth >= len(known)])
+                    distinct, back = places[-1]
+                    yield from counter.add(joined(distinct[back], known[-1])[depth >= len(known)])
                 yield from counter.flush()
 
             return docs.select(text).mapInArrow(count_runs, PACKED)
@@ -217,20 +218,22 @@ class KneserNey:
             for tokens, at, names in gathered(batches, keyed=True):
                 places, depth = places_of(levels, tokens, at, order)
                 real = np.flatnonzero(depth >= order - 1)
-                facts = take_small(levels[0], "facts", places[0], 5)
+                runs, back = places[0]
+                facts = take_small(levels[0], "facts", runs, 5)[back]
+                count = levels[0].take("counts", np.int64, runs)[back[real]]
                 number = facts[real, 4]
                 chance = np.maximum(number - off[0][np.minimum(number, 3)], 0) / wide + even
                 for length in range(2, order + 1):
                     context = facts[real - 1]
+                    runs, back = places[length - 1]
                     if length < order:
-                        facts = take_small(levels[length - 1], "facts", places[length - 1], 5)
+                        facts = take_small(levels[length - 1], "facts", runs, 5)[back]
                         number = facts[real, 4]
                     else:
-                        number = take_small(levels[-1], "counts", places[-1][real], 1)[:, 0]
+                        number = take_small(levels[-1], "counts", runs, 1)[back[real], 0]
                     sum_ = np.maximum(context[:, 0], 1)
                     free = np.where(context[:, 0] > 0, context[:, 1:4] @ off[length - 1][1:] / sum_, 1.0)
                     chance = np.maximum(number - off[length - 1][np.minimum(number, 3)], 0) / sum_ + free * chance
-                count = levels[0].take("counts", np.int64, places[0][real])
                 add = lambda x: np.add.reduceat(x, at)
                 yield pa.RecordBatch.from_arrays([
                     names, pa.array(np.diff(np.append(at, len(tokens)))), pa.array(add((count > 0).astype(np.int64))),
@@ -330,8 +333,8 @@ class Runs(Lookup):
         return np.where(found, low, -1)
 
 
-def places_of(levels: list[Lookup], tokens: np.ndarray, at: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the places of the runs that end at each token, -1 for unknown ones, and the tokens' positions.
+def places_of(levels: list[Lookup], tokens: np.ndarray, at: np.ndarray, order: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For each length, the places of distinct runs, -1 for unknown ones, and which of these ends at each token; also the tokens' positions.
 
     Each text has its start tokens before it, so the positions of its own tokens begin with ``order`` - 1.
     """
@@ -339,12 +342,15 @@ def places_of(levels: list[Lookup], tokens: np.ndarray, at: np.ndarray, order: i
     begin = at + (order - 1) * np.arange(len(at))
     depth = np.arange(len(tokens)) - np.repeat(begin, np.diff(np.append(begin, len(tokens))))
     distinct, back = np.unique(tokens, return_inverse=True)
-    places = [levels[0].find(distinct)[back]]
+    places = [(levels[0].find(distinct), back)]
+    last = places[0][0][back]
     for length, (shorter, level) in enumerate(zip(levels, levels[1:]), 2):
-        last = places[-1]
         distinct, back = np.unique(joined(last, shorter), return_inverse=True)
         inside = (depth >= length - 1) & (last >= 0) & (np.roll(last, 1) >= 0)
-        places.append(np.where(inside, level.find(distinct)[back], -1))
+        # The last place stands for all runs with an unknown part.
+        found = np.append(level.find(distinct), -1)
+        places.append((found, np.where(inside, back, len(distinct))))
+        last = found[places[-1][1]]
     return places, depth
 
 
