@@ -207,7 +207,7 @@ class Codec:
     def __init__(self, docs: DataFrame, vocabulary: str, text: str = "text", words: int = 1 << 17) -> None:
         own = Vocabulary(vocabulary)
         spark = docs.sparkSession
-        lexicon = sorted(r.word.encode() for r in frequent_words(docs, own.special, text, words))
+        lexicon = sorted(word.as_py().encode() for word in frequent_words(docs, own.special, text, words))
         ids, counts = merge_words(lexicon, own.pairs, own.ranks, own.merged, own.bytes)
         self.special = own.special
         self.model = Shipped(spark, **compile_words(lexicon), ids=ids, at=np.append(0, np.cumsum(counts)), pairs=own.pairs, ranks=own.ranks,
@@ -312,7 +312,7 @@ class Encoder(dict):
         return self.table[np.repeat(self.begin[codes] - total[:-1], each) + np.arange(total[-1])], total[np.array(ends)]
 
 
-def frequent_words(docs: DataFrame, special: dict[str, int], text: str, most: int) -> list:
+def frequent_words(docs: DataFrame, special: dict[str, int], text: str, most: int) -> pa.ChunkedArray:
     """The ``most`` most frequent words over all documents; words seen once in a chunk don't count there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -328,5 +328,5 @@ def frequent_words(docs: DataFrame, special: dict[str, int], text: str, most: in
 
     counted = docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # No more rows than the lexicon has words; very long words would only bloat it.
-    return counted.where(F.octet_length("word") <= 64).orderBy(F.desc("n"), "word").limit(most).select("word").collect()
+    return counted.where(F.octet_length("word") <= 64).orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()["word"]
 
