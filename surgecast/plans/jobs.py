@@ -498,6 +498,5 @@ def flight_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged inferred schema per feed, flattened into field paths and types."""
-    work = fresh_work_dir(spark, "schema-inference")
     feeds = {"taxi": _taxi(spark, data_dir), "rain": _rain(spark, data_dir), "flight": _flights(spark, data_dir)}
-    return inference.inferred_schema_table(spark, feeds, work)
+    return inference.inferred_schema_table(spark, feeds)
