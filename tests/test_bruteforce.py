@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -174,3 +176,23 @@ def test_approximate_statistics_within_bounds(spark):
             rank = math.ceil(q * n)
             allowed = {vs[k - 1] for k in range(max(1, rank - tol), min(n, rank + tol) + 1)}
             assert got in allowed
+
+
+def test_nearest_place_compares_few_places(spark):
+    # Made-up places: some evenly spread, as many crowded into one spot, two of which share a position.
+    rng = random.Random(3)
+    spots = [(rng.uniform(0, 5), rng.uniform(0, 3)) for _ in range(3000)] + [(rng.gauss(2.5, 0.01), rng.gauss(1.5, 0.01)) for _ in range(3000)]
+    spots[1] = spots[0]
+    x, y = map(np.array, zip(*spots, strict=True))
+    plc = spark.createDataFrame([(i, f"no. {i}", *p) for i, p in enumerate(spots)], "place_id long, address string, lon double, lat double")
+    pts = [(rng.uniform(-1, 6), rng.uniform(-1, 4)) for _ in range(2000)] + spots[:20]
+    got = {(r.lon, r.lat): (r.place_id, r.address) for r in places.nearest_place(spark.createDataFrame(pts, "lon double, lat double"), plc, 1.0).collect()}
+    for lon, lat in pts:
+        distance = np.sqrt((x - lon) ** 2 + (y - lat) ** 2)
+        nearest = int(distance.argmin())
+        assert got[lon, lat] == ((nearest, f"no. {nearest}") if distance[nearest] <= 1 else (None, None))
+    # However many places a cell has, its small cells keep a few each.
+    inside = np.zeros(len(x), int)
+    place, column, row = places.nearest_by_cell(x[:3000] / 5, y[:3000] / 3, inside[:3000], inside[:3000], inside[:3000] + 6)
+    assert len(set(zip(column, row, strict=True))) == 4 ** 6
+    assert len(place) < 10 * 4 ** 6
