@@ -82,3 +82,8 @@ def test_land_snapshots_round_trip(spark, tmp_path):
     assert landing.read_lake(spark, str(tmp_path / "lake")).count() == rows.count()
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert all(r["reason"] in ("not_json_name", "unreadable") for r in quarantined)
+
+
+def test_forecast_learns_from_stored_hours(spark, tmp_path):
+    forecast = jobs.hourly_supply_forecast(spark, _dir("sf0.01"), str(tmp_path))
+    assert forecast.inputFiles() and all(str(tmp_path) in f for f in forecast.inputFiles())
