@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
 
 from conftest import data_root
+from surgecast.operators import taxi
 from surgecast.plans import jobs, pricing
 from surgecast.sources import landing
 from surgecast.sources.landed import read_landed
+from surgecast.sources.schemas import LANDED_SCHEMA
 
 
 def _dir(name: str) -> str:
@@ -87,3 +90,18 @@ def test_land_snapshots_round_trip(spark, tmp_path):
 def test_forecast_learns_from_stored_hours(spark, tmp_path):
     forecast = jobs.hourly_supply_forecast(spark, _dir("sf0.01"), str(tmp_path))
     assert forecast.inputFiles() and all(str(tmp_path) in f for f in forecast.inputFiles())
+
+
+def test_cell_density_counts_a_file_once_per_cell(spark):
+    def landed(name, hour, *points):
+        head = {"geometry": {"coordinates": points}, "properties": {"timestamp": f"2023-03-06T{hour}:15:00+08:00", "taxi_count": len(points)}}
+        return name, None, None, json.dumps({"features": [head]})
+
+    # Made-up deliveries: "a" landed three times, once with other points and once with another hour.
+    rows = [landed("a.json", "08", [103.705, 1.305], [103.706, 1.306], [103.715, 1.305]), landed("a.json", "08", [103.705, 1.305], [103.725, 1.305], [None, 1.3]),
+            landed("a.json", "09", [103.705, 1.305]), landed("b.json", "08", [103.705, 1.305]), landed("c.json", "08")]
+    df = taxi.taxi_cell_density(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert sorted(map(tuple, df.collect())) == [(8, 10370, 130, 4, 2), (8, 10371, 130, 1, 1), (8, 10372, 130, 1, 1), (9, 10370, 130, 1, 1)]
+    # No table of all files and cells is held in memory.
+    keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", _plan(df))
+    assert keys and not any("file_name" in k and "cell_lon" in k for k in keys)
