@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgecast.functions.columns import utf8_bytes
-from surgecast.sources.landing import snapshot_rows
+from surgecast.sources.landing import one_line, snapshot_rows
 
 # A packed file takes no further document once it holds this many bytes.
 ROLL_BYTES = 512 * 1024
@@ -60,9 +60,10 @@ def packed_documents(landed: DataFrame, work: str, roll: int = ROLL_BYTES) -> Da
     needn't.
     """
     spark = landed.sparkSession
-    rows = snapshot_rows(landed, "content").withColumn("size", utf8_bytes("content")).withColumn("hour", F.substring(F.col("landed_at").cast("string"), 1, 13))
+    rows = snapshot_rows(landed, "content").drop("document").withColumn("size", utf8_bytes("content")).withColumn("hour", F.substring(F.col("landed_at").cast("string"), 1, 13))
     place = F.row_number().over(Window.partitionBy(*PART).orderBy("landed_at", "file_name", "content")).alias("pos")
-    rows.select(*PART, place, "size", "landed_at", "document").write.parquet(f"{work}/ordered")
+    (rows.select(*PART, place, "size", "landed_at", "content").withColumn("content", one_line("content")).withColumnRenamed("content", "document")
+     .write.option("compression", "zstd").parquet(f"{work}/ordered"))
     ordered = spark.read.parquet(f"{work}/ordered")
     hours = ordered.groupBy(*PART).agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "size"))), lambda d: d["size"]).alias("sizes"))
 
@@ -99,8 +100,9 @@ def packed_documents(landed: DataFrame, work: str, roll: int = ROLL_BYTES) -> Da
             yield hours_[[*PART, "number"]].assign(starts=starts)
 
     starts = hours.join(opened, PART).mapInPandas(begin, f"{keys}, number bigint, starts array<int>")
+    starts.write.parquet(f"{work}/starts")
     file_no = F.col("number") + F.size(F.filter("starts", lambda s: s <= F.col("pos")))
-    return ordered.join(starts, PART).select("feed", "date", file_no.cast("int").alias("file_no"), "hour", "pos", "size", "landed_at", "document")
+    return ordered.join(spark.read.schema(starts.schema).parquet(f"{work}/starts"), PART).select("feed", "date", file_no.cast("int").alias("file_no"), "hour", "pos", "size", "landed_at", "document")
 
 
 def pack_landed_documents(landed: DataFrame, work: str, roll: int = ROLL_BYTES) -> DataFrame:
@@ -108,9 +110,8 @@ def pack_landed_documents(landed: DataFrame, work: str, roll: int = ROLL_BYTES)
 
     Columns: feed, date, file_no, documents, bytes, first_landed, last_landed.
     """
-    spark, keys = landed.sparkSession, ["feed", "date", "file_no"]
-    packed_documents(landed, work, roll).write.parquet(f"{work}/placed")
-    placed = spark.read.parquet(f"{work}/placed")
+    keys = ["feed", "date", "file_no"]
+    placed = packed_documents(landed, work, roll)
     (placed.repartition(*keys).sortWithinPartitions(*keys, "hour", "pos").select(*keys, "document")
      .write.partitionBy(*keys).text(f"{work}/packed"))
     return placed.groupBy(*keys).agg(F.count("*").alias("documents"), F.sum("size").alias("bytes"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))

@@ -58,3 +58,9 @@ def test_odd_deliveries(spark, odd_dir, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert packing.pack_landed_documents(spark.createDataFrame([], LANDED), str(tmp_path)).count() == 0
+
+
+def test_documents_are_stored_once_before_packing(spark, tmp_path):
+    packing.pack_landed_documents(made_up(spark), str(tmp_path), 5000)
+    tables = [p.name for p in tmp_path.iterdir() if p.name != "packed" and "document" in spark.read.parquet(str(p)).columns]
+    assert tables == ["ordered"]
