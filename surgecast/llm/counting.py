@@ -24,10 +24,37 @@ def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     key, count = np.concatenate(keys), np.concatenate(counts)
     if not len(key):
         return key, count
-    order = np.argsort(key)
-    key, count = key[order], count[order]
+    # Most counts are 1. Sorting keys alone is many times faster than sorting them with their counts.
+    other = np.flatnonzero(count != 1)
+    others, more = key[other], count[other] - 1
+    key.sort()
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    return key[first], np.add.reduceat(count, first)
+    key, count = key[first], np.diff(np.append(first, len(key))).astype(count.dtype)
+    if len(others):
+        order = np.argsort(others)
+        others, more = others[order], more[order]
+        first = np.flatnonzero(np.append(True, others[1:] != others[:-1]))
+        count[np.searchsorted(key, others[first])] += np.add.reduceat(more, first)
+    return key, count
+
+
+def indexed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct 64-bit values in order, and for each value its place among them.
+
+    What is sorted are the leading bits of the values, with the position in place of the last bits.
+    """
+    room = np.uint64((1 << len(values).bit_length()) - 1)
+    both = values & ~room | np.arange(len(values), dtype=np.uint64)
+    both.sort()
+    order = (both & room).astype(np.int64)
+    there = values[order]
+    if (there[1:] < there[:-1]).any():
+        # Different values that begin alike.
+        return np.unique(values, return_inverse=True)
+    new = np.append(True, there[1:] != there[:-1])[:len(there)]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return there[new], place
 
 
 def starts_of(parts: int) -> np.ndarray:
@@ -37,13 +64,21 @@ def starts_of(parts: int) -> np.ndarray:
 
 def squeezed(values: np.ndarray) -> bytes:
     """Values with their first bytes together, then their second ones and so on: bytes that hardly differ take no room."""
-    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+    single = values.view(np.uint8).reshape(len(values), values.itemsize)
+    planes = np.empty(single.shape[::-1], np.uint8)
+    # One byte at a time is several times faster than transposing all at once.
+    for k, plane in enumerate(planes):
+        plane[:] = single[:, k]
+    return zstandard.ZstdCompressor(level=1).compress(planes)
 
 
 def restored(data: bytes, dtype: type) -> np.ndarray:
     """The values that ``squeezed`` was given."""
-    size = np.dtype(dtype).itemsize
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size, -1).T.copy().view(dtype).reshape(-1)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    single = np.empty(planes.shape[::-1], np.uint8)
+    for k, plane in enumerate(planes):
+        single[:, k] = plane
+    return single.view(dtype).reshape(-1)
 
 
 class Counter:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes that are hashed at once; bounds memory for very long texts.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -23,14 +23,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-# White space: the blank and the control characters from tab to carriage return.
-SPACE = np.zeros(256, bool)
-SPACE[[32, *range(9, 14)]] = True
 # A random value for each byte; capitals A to Z have that of their small letter.
 VALUE = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * STEP)
 VALUE[65:91] = VALUE[97:123]
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """1, STEP, its square and so on, and the factors that undo them."""
+    return tuple(np.append(np.uint64(1), np.full(size - 1, factor, np.uint64)).cumprod(dtype=np.uint64) for factor in (int(STEP), pow(int(STEP), -1, 1 << 64)))
+
+
+# A piece ends with a whole word, so most are a little longer than PIECE.
+POWERS = powers(PIECE + (1 << 12))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes end to end and where each begins, with the end as last entry; null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -56,21 +62,25 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Words are runs without white space. The second array has the number of all words as last entry.
     """
     data, offsets = text_bytes(texts)
-    space = SPACE[data]
+    # White space: the blank and the control characters from tab to carriage return.
+    space = (data == 32) | (data - np.uint8(9) < 5)
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     hashes, starts = [], []
     for at, to in pieces(space, offsets):
-        solid = ~space[at:to]
-        begins = solid & (np.concatenate([[True], ~solid[:-1]]) | first[at:to])
-        where = np.flatnonzero(solid)
-        begin = np.flatnonzero(begins[where])
+        blank = space[at:to]
+        begins, ends = ~blank, ~blank
+        begins[1:] &= blank[:-1] | first[at + 1:to]
+        ends[:-1] &= blank[1:] | first[at + 1:to]
+        begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
         if len(begin):
-            lengths = np.diff(np.append(begin, len(where)))
-            powers = np.concatenate([np.ones(1, np.uint64), np.full(int(lengths.max()) - 1, STEP)]).cumprod(dtype=np.uint64)
-            place = np.arange(len(where)) - np.repeat(begin, lengths)
-            hashes.append(mix(np.add.reduceat(VALUE[data[at:to][where]] * powers[place], begin)))
-            starts.append(where[begin] + at)
+            # A word's hash is the sum of its bytes' values times the powers of their places in the word. It is the
+            # difference of two sums over the piece, shifted back to the word's begin.
+            power, undo = POWERS if to - at <= len(POWERS[0]) else powers(to - at)
+            sums = np.zeros(to - at + 1, np.uint64)
+            np.cumsum(VALUE.take(data[at:to], mode="wrap") * power[:to - at], out=sums[1:])
+            hashes.append(mix((sums[end + 1] - sums[begin]) * undo[begin]))
+            starts.append(begin + at)
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surgecast.llm.counting import PACKED, Counter, Lookup, add_up, by_part, packed, packed_small, restored, small_keys, squeezed, starts_of
+from surgecast.llm.counting import PACKED, Counter, Lookup, add_up, by_part, indexed, packed, packed_small, restored, small_keys, squeezed, starts_of
 from surgecast.llm.hashing import STEP, mix, word_hashes
 from surgecast.llm.storage import ArrayFolder
 from surgecast.session import fresh_work_dir
@@ -64,6 +64,11 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(min(max(d, 0.1), k) for k, d in zip((0.9, 1.8, 2.7), wanted, strict=True))])
 
 
+def freed(count: np.ndarray, off: np.ndarray) -> np.ndarray:
+    """What is left of counts after their discounts."""
+    return np.maximum(count - off[np.minimum(count, 3)], 0)
+
+
 class KneserNey:
     """A model of runs of up to ``order`` words, counted over all rows of ``docs``.
 
@@ -141,21 +146,25 @@ class KneserNey:
         def facts_of(key: np.ndarray, count: np.ndarray, shorter: Lookup) -> Iterator[pa.RecordBatch]:
             """For each shorter run: sum and number of counts 1, 2, 3 and more after it, and number of words before it."""
             former, last = parted(key[count > 0], shorter)
-            count = count[count > 0]
-            facts = np.stack([count, count == 1, count == 2, count >= 3], axis=1).astype(np.int64)
-            by_former = np.argsort(former, kind="stable")
-            heads = np.flatnonzero(np.diff(former[by_former], prepend=-1))
-            after = np.add.reduceat(facts[by_former], heads) if len(heads) else facts
-            follows, number = np.unique(last, return_counts=True)
-            place = np.union1d(former, last)
-            values = np.zeros((len(place), 5), np.uint32)
-            values[np.searchsorted(place, former[by_former][heads]), :4] = after
-            values[np.searchsorted(place, follows), 4] = number
+            # Places and counts fit into half a number each, so one sort brings the counts of a shorter run together.
+            both = former.astype(np.uint64) << np.uint64(32) | np.minimum(count[count > 0], (1 << 32) - 1).astype(np.uint64)
+            both.sort()
+            former, count = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
+            last = np.sort(last.astype(np.uint32))
+            begin, follows = (np.flatnonzero(np.append(True, x[1:] != x[:-1])[:len(x)]) for x in (former, last))
+            place = np.sort(np.concatenate([former[begin], last[follows]]))
+            place = place[np.append(True, place[1:] != place[:-1])[:len(place)]]
+            values = np.zeros((5, len(place)), np.uint32)
+            if len(place):
+                at = np.searchsorted(place, former[begin])
+                for row, fact in zip(values, (count, count == 1, count == 2, count >= 3)):
+                    row[at] = np.add.reduceat(fact, begin, dtype=np.int64)
+                values[4, np.searchsorted(place, last[follows])] = np.diff(np.append(follows, len(last)))
             cuts = np.searchsorted(place, np.append(0, np.cumsum(shorter.sizes)))
             for to, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
                     # Columns one by one pack better than rows.
-                    yield packed_small(to, place[a:b].astype(np.uint32), values[a:b].T.ravel())
+                    yield packed_small(to, place[a:b], values[:, a:b].ravel())
 
         def about(length: int, part: int, size: int, count: np.ndarray) -> pa.RecordBatch:
             """What the driver needs to know of a part; goes through the later steps as a part of its own."""
@@ -177,15 +186,16 @@ class KneserNey:
                     for k in keys:
                         yield packed(parts, np.frombuffer(k, np.int64), np.zeros(0, np.int64))
                     return
-                values = np.zeros((own.sizes[part], 5), np.int64)
+                values = np.zeros((5, own.sizes[part]), np.int64)
                 for k, c in zip(keys, counts, strict=True):
                     place = small_keys(k, np.uint32).astype(np.int64) - sum(own.sizes[:part])
-                    values[place] += restored(c, np.uint32).reshape(5, len(place)).T
-                write_small(folder, f"run{length}-facts", part, values)
+                    for row, fact in zip(values, restored(c, np.uint32).reshape(5, len(place))):
+                        row[place] += fact
+                write_small(folder, f"run{length}-facts", part, values.T)
                 if length > 1:
                     # Shorter runs count by how many words come before them.
-                    yield from facts_of(own.keys(part), values[:, 4], levels[length - 2])
-                yield about(length, part, own.sizes[part], values[:, 4])
+                    yield from facts_of(own.keys(part), values[4], levels[length - 2])
+                yield about(length, part, own.sizes[part], values[4])
 
             return keep
 
@@ -219,25 +229,25 @@ class KneserNey:
                 places, depth = places_of(levels, tokens, at, order)
                 real = np.flatnonzero(depth >= order - 1)
                 runs, back = places[0]
-                facts = take_small(levels[0], "facts", runs, 5)[back]
-                count = levels[0].take("counts", np.int64, runs)[back[real]]
-                number = facts[real, 4]
-                chance = np.maximum(number - off[0][np.minimum(number, 3)], 0) / wide + even
+                facts, seen = take_small(levels[0], "facts", runs, 5), levels[0].take("counts", np.int64, runs)
+                chance = (freed(facts[:, 4], off[0]) / wide + even)[back[real]]
+                # What depends on a run alone is worked out once for each distinct one.
                 for length in range(2, order + 1):
-                    context = facts[real - 1]
+                    total_after = np.maximum(facts[:, 0], 1)
+                    free = np.where(facts[:, 0] > 0, facts[:, 1:4] @ off[length - 1][1:] / total_after, 1.0)
+                    context = back[real - 1]
                     runs, back = places[length - 1]
                     if length < order:
-                        facts = take_small(levels[length - 1], "facts", runs, 5)[back]
-                        number = facts[real, 4]
+                        facts = take_small(levels[length - 1], "facts", runs, 5)
+                        number = facts[:, 4]
                     else:
-                        number = take_small(levels[-1], "counts", runs, 1)[back[real], 0]
-                    sum_ = np.maximum(context[:, 0], 1)
-                    free = np.where(context[:, 0] > 0, context[:, 1:4] @ off[length - 1][1:] / sum_, 1.0)
-                    chance = np.maximum(number - off[length - 1][np.minimum(number, 3)], 0) / sum_ + free * chance
+                        number = take_small(levels[-1], "counts", runs, 1)[:, 0]
+                    chance = freed(number, off[length - 1])[back[real]] / total_after[context] + free[context] * chance
+                word = places[0][1][real]
                 add = lambda x: np.add.reduceat(x, at)
                 yield pa.RecordBatch.from_arrays([
-                    names, pa.array(np.diff(np.append(at, len(tokens)))), pa.array(add((count > 0).astype(np.int64))),
-                    pa.array(add(np.log10((count + 1) / (total + distinct + 1)))), pa.array(add(np.log10(chance)))],
+                    names, pa.array(np.diff(np.append(at, len(tokens)))), pa.array(add((seen > 0).astype(np.int64)[word])),
+                    pa.array(add(np.log10((seen + 1) / (total + distinct + 1))[word])), pa.array(add(np.log10(chance)))],
                     [name_of, "n_tokens", "n_known", "base_score", "score"])
 
         name_of = key
@@ -290,12 +300,17 @@ def parted(key: np.ndarray, level: Lookup) -> tuple[np.ndarray, np.ndarray]:
 
 
 def write_keys(folder: ArrayFolder, length: int, part: int, key: np.ndarray, shorter: Lookup) -> None:
-    """Write sorted keys as their last 32 bits, and where the keys of each number made of the bits before begin."""
+    """Write sorted keys as their last 32 bits, and where the keys of each beginning start.
+
+    A beginning holds all bits before the last 32 and as many more as leave about 16 to 32 keys to each.
+    """
     key = key >> np.uint64(64 - 2 * width_of(shorter))
-    head = (key >> np.uint64(32)).astype(np.int64)
     folder.write(f"run{length}-keys-{part}", key.astype(np.uint32))
+    rest = min((int(key[-1] - key[0]) * 16 // len(key)).bit_length(), 32) if len(key) else 32
+    head = (key >> np.uint64(rest)).astype(np.int64)
     first, end = (head[0], head[-1] + 1) if len(head) else (0, 0)
-    folder.write(f"run{length}-heads-{part}", np.append(first, np.searchsorted(head, np.arange(first, end + 1))))
+    starts = np.searchsorted(head, np.arange(first, end + 1)).astype(np.uint32)
+    folder.write(f"run{length}-heads-{part}", np.append(np.array([first, rest], np.int64).view(np.uint32), starts))
 
 
 class Runs(Lookup):
@@ -305,30 +320,29 @@ class Runs(Lookup):
         super().__init__(folder, f"run{length}", sizes)
         self.unused = np.uint64(64 - 2 * width_of(shorter))
 
-    def stored(self, part: int) -> tuple[np.ndarray, int, np.ndarray]:
-        """A part's key endings, its first beginning, and where the keys of each beginning start."""
-        heads = self.folder.read(f"{self.name}-heads-{part}", np.int64)
-        return self.folder.read(f"{self.name}-keys-{part}", np.uint32), int(heads[0]), heads[1:]
+    def stored(self, part: int) -> tuple[np.ndarray, int, int, np.ndarray]:
+        """A part's key endings, its first beginning, the bits after a beginning, and where the keys of each beginning start."""
+        heads = self.folder.read(f"{self.name}-heads-{part}", np.uint32)
+        first, rest = heads[:4].view(np.int64).tolist()
+        return self.folder.read(f"{self.name}-keys-{part}", np.uint32), first, rest, heads[4:]
 
     def keys(self, part: int) -> np.ndarray:
         """All keys of a part in order."""
-        tails, first, starts = self.stored(part)
-        heads = np.repeat(np.arange(len(starts) - 1) + first, np.diff(starts)).astype(np.uint64)
+        tails, first, rest, starts = self.stored(part)
+        heads = np.repeat(np.arange(len(starts) - 1) + first >> 32 - rest, np.diff(starts)).astype(np.uint64)
         return (heads << np.uint64(32) | tails.astype(np.uint64)) << self.unused
 
     def places_in(self, part: int, keys: np.ndarray) -> np.ndarray:
-        tails, first, starts = self.stored(part)
+        tails, first, rest, starts = self.stored(part)
         keys = keys >> self.unused
-        head, tail = (keys >> np.uint64(32)).astype(np.int64) - first, keys.astype(np.uint32)
+        head, tail = (keys >> np.uint64(rest)).astype(np.int64) - first, keys.astype(np.uint32)
         inside = (head >= 0) & (head < len(starts) - 1)
         head = np.where(inside, head, 0)
-        low, end = starts[head], starts[head + 1]
-        high = end
+        low, end = starts[head].astype(np.int64), starts[head + 1].astype(np.int64)
         # All keys are searched for at once, each among those with its own beginning.
-        for _ in range(int((end - low).max()).bit_length()):
-            middle = (low + high) >> 1
-            after = (low < high) & (tails[np.minimum(middle, len(tails) - 1)] < tail)
-            low, high = np.where(after, middle + 1, low), np.where(after, high, middle)
+        for bit in reversed(range(int((end - low).max()).bit_length())):
+            near = low + (1 << bit)
+            low = np.where((near <= end) & (tails[np.minimum(near, end) - 1] < tail), near, low)
         found = inside & (low < end) & (tails[np.minimum(low, len(tails) - 1)] == tail)
         return np.where(found, low, -1)
 
@@ -341,11 +355,11 @@ def places_of(levels: list[Lookup], tokens: np.ndarray, at: np.ndarray, order: i
     tokens = np.insert(tokens, np.repeat(at, order - 1), START)
     begin = at + (order - 1) * np.arange(len(at))
     depth = np.arange(len(tokens)) - np.repeat(begin, np.diff(np.append(begin, len(tokens))))
-    distinct, back = np.unique(tokens, return_inverse=True)
+    distinct, back = indexed(tokens)
     places = [(levels[0].find(distinct), back)]
     last = places[0][0][back]
     for length, (shorter, level) in enumerate(zip(levels, levels[1:]), 2):
-        distinct, back = np.unique(joined(last, shorter), return_inverse=True)
+        distinct, back = indexed(joined(last, shorter))
         inside = (depth >= length - 1) & (last >= 0) & (np.roll(last, 1) >= 0)
         # The last place stands for all runs with an unknown part.
         found = np.append(level.find(distinct), -1)
@@ -363,8 +377,10 @@ def write_small(folder: ArrayFolder, name: str, part: int, values: np.ndarray) -
 
 def take_small(level: Lookup, value: str, at: np.ndarray, width: int) -> np.ndarray:
     """Rows of values at the given places; zeros where the place is -1."""
-    out = level.take(value, np.uint8, at, width).reshape(len(at), width).astype(np.int64)
-    high = np.flatnonzero((out == 255).any(axis=1))
+    out = level.take(value, np.uint8, at, width).reshape(len(at), width)
+    high = np.flatnonzero(out.ravel() == 255) // width
+    high = high[np.append(True, high[1:] != high[:-1])[:len(high)]]
+    out = out.astype(np.int64)
     ends = np.append(0, np.cumsum(level.sizes))
     part = np.searchsorted(ends, at[high], "right") - 1
     for p in np.unique(part):

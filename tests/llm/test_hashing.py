@@ -37,3 +37,10 @@ def test_no_texts():
     words, offsets = hashing.word_hashes(pa.array([], pa.string()))
     assert len(words) == 0 and list(offsets) == [0]
     assert len(hashing.run_hashes(words, offsets, 3)[0]) == 0
+
+
+def test_word_longer_than_a_piece():
+    long = "ab" * hashing.PIECE
+    words, offsets = hashing.word_hashes(pa.array([long, f"{long.upper()} ab", f"{long}a"]))
+    assert list(offsets) == [0, 1, 3, 4]
+    assert words[0] == words[1] and len(set(words.tolist())) == 3

@@ -10,7 +10,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from surgecast.llm.perplexity import KneserNey, discounts, gathered_up, scattered
+from surgecast.llm.counting import Lookup, add_up, indexed, restored, squeezed
+from surgecast.llm.perplexity import KneserNey, Runs, discounts, gathered_up, scattered, write_keys
+from surgecast.llm.storage import ArrayFolder
 
 
 def tokens(text):
@@ -119,3 +121,32 @@ def test_three_words_in_a_row(spark, parts):
     assert [rows[i] for i in range(len(other))] == pytest.approx(by_triples(train, other))
     nothing = KneserNey(frame(train).limit(0), parts=parts, order=3).score(frame(other))
     assert {r.score for r in nothing.collect()} == {0.0}
+
+
+def test_a_search_looks_at_few_keys(tmp_path):
+    folder = ArrayFolder(f"file://{tmp_path}")
+    words = Lookup(folder, "run1", [1 << 18])
+    unused = np.uint64(64 - 2 * 19)
+    every = np.unique(np.random.default_rng(2).integers(0, 1 << 38, 100_000, dtype=np.uint64)) << unused
+    key, other = every[::2], every[1::2]
+    write_keys(folder, 2, 0, key, words)
+    runs = Runs(folder, 2, [len(key)], words)
+    *_, starts = runs.stored(0)
+    assert np.diff(starts.astype(int)).max() <= 100
+    assert (runs.keys(0) == key).all()
+    assert (runs.find(key) == np.arange(len(key))).all() and (runs.find(other) == -1).all()
+
+
+def test_sorted_helpers_equal_plain_ones():
+    rng = np.random.default_rng(3)
+    # The last values differ only in bits that make room for positions.
+    for values in (rng.integers(0, 1 << 63, 1000, dtype=np.uint64)[rng.integers(0, 300, 1000)], np.zeros(0, np.uint64), np.array([7, 5, 7, 6, 5], np.uint64)):
+        for got, expected in zip(indexed(values), np.unique(values, return_inverse=True), strict=True):
+            assert (got == expected).all() and len(got) == len(expected)
+        assert (restored(squeezed(values), np.uint64) == values).all()
+    keys, counts = rng.integers(0, 50, (3, 40), dtype=np.uint64), rng.integers(1, 4, (3, 40))
+    sums = Counter()
+    for k, c in zip(keys.ravel().tolist(), counts.ravel().tolist()):
+        sums[k] += c
+    key, count = add_up(list(keys), list(counts))
+    assert list(zip(key.tolist(), count.tolist())) == sorted(sums.items())
