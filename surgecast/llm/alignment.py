@@ -15,12 +15,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surgecast.llm.counting import add_up, restored, squeezed
 from surgecast.llm.lexicon import Vocabulary
 from surgecast.llm.storage import Shipped
 
@@ -94,15 +96,17 @@ class Written:
         return rows[shown], shown.sum(axis=1)
 
 
-SCHEMA = "n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>"
+SCHEMA = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
 
-def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, key: str = "doc_id", text: str = "text", packed: bool = False) -> DataFrame:
     """For each document ``key`` and how the ids of both tokenizers lie over its text.
 
-    ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups. ``groups`` lists them in order, such as ``5,7|9;8|2,3``:
+    ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and links. ``groups`` lists them in order, such as ``5,7|9;8|2,3``:
     the ids of the byte-level side, a bar, those of the other, with a semicolon between groups. ``link_a`` and
-    ``link_b`` hold the overlapping pairs that end at the same byte. Texts without tokens have zeros and empty values.
+    ``link_b`` hold the links, the overlapping pairs that end at the same byte. With ``packed`` a binary column ``links``
+    takes their place, which ``counted_links`` reads too and which needs a fraction of the memory on its way between
+    Spark and its workers. Texts without tokens have zeros and empty values.
     Repeated rows are aligned alike, an empty table gives no rows, and other columns are not read.
     """
     with open(piece_model, "rb") as file:
@@ -130,54 +134,75 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, key: s
         one, other = overlaps(a, b)
         together = a[1][one] == b[1][other]
         one, other = one[together], other[together]
-        cuts = pa.array(np.append(0, np.cumsum(np.bincount(owner[other], minlength=len(found)))).astype(np.int32))
-        links = [pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32))) for x in (ids[0][one], ids[1][other])]
-        return [*(pa.array(c) for c in (*counts, np.bincount(owner[upto_b - 1], minlength=len(found)))), groups, *links]
+        n_links = np.bincount(owner[other], minlength=len(found))
+        cuts = np.append(0, np.cumsum(n_links))
+        if packed:
+            keys = ids[1][other] << 32 | ids[0][one]
+            links = [pa.array([squeezed(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())]
+        else:
+            links = [pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(x.astype(np.int32))) for x in (ids[0][one], ids[1][other])]
+        return [*(pa.array(c) for c in (*counts, np.bincount(owner[upto_b - 1], minlength=len(found)), n_links)), groups, *links]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(*files.value)
         sizes = tuple(np.array([len(t) for t in side]) for side in (both.a_bytes, both.b_bytes))
         write = Written(max(map(len, sizes)))
         for batch in batches:
-            names, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
-            ends = np.cumsum([len(t) for t in texts])
+            names, texts = batch.column(0), pc.fill_null(batch.column(1), "")
+            ends = np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64)
             first = 0
             while first < len(texts):
                 to = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK, "right")))
-                found = [*both.encode(texts[first:to])]
+                found = [*both.encode(texts[first:to].to_pylist())]
                 yield pa.RecordBatch.from_arrays([names.slice(first, to - first), *align(found, sizes, write)], schema.names)
                 first = to
 
-    schema = T.StructType([docs.schema[key], *T.StructType.fromDDL(SCHEMA).fields])
+    links = "links binary" if packed else "link_a array<int>, link_b array<int>"
+    schema = T.StructType([docs.schema[key], *T.StructType.fromDDL(f"{SCHEMA}, {links}").fields])
     return docs.select(key, text).mapInArrow(run, schema)
 
 
+def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few rows at a time, the ids of all their links as one number each, and every row's number of links."""
+    for batch in (b.slice(first, LOOKUP) for b in batches for first in range(0, max(b.num_rows, 1), LOOKUP)):
+        if "links" in batch.schema.names:
+            each = [restored(x, np.int64) for x in batch["links"].to_pylist()]
+            yield batch, np.concatenate([np.zeros(0, np.int64), *each]), np.array([len(x) for x in each], np.int64)
+        else:
+            yield batch, batch["link_b"].flatten().to_numpy().astype(np.int64) << 32 | batch["link_a"].flatten().to_numpy(), batch["link_b"].value_lengths().to_numpy()
+
+
 def counted_links(aligned: DataFrame) -> DataFrame:
     """``aligned`` with ``n_best`` and ``count_sum`` in place of its links, by how often the corpus has each pair of ids.
 
     ``count_sum`` adds up the counts of a document's links; ``n_best`` counts the links whose pair is the most frequent
-    one of its ``link_b`` id, ties included. ``aligned`` is read twice, so it should be a stored table. The counts pass through the driver. Of two tokens that end together one
-    ends with the other's bytes, so there are no more pairs than the vocabularies' tokens have endings: about a million.
+    one of its ``link_b`` id, ties included. ``aligned`` is read twice, so it should be a stored table. The counts pass
+    through the driver. Of two tokens that end together one ends with the other's bytes, so there are no more pairs than
+    the vocabularies' tokens have endings: about a million.
     """
-    spark = aligned.sparkSession
-    pairs = aligned.select(F.explode(F.arrays_zip("link_a", "link_b")).alias("link")).select("link.*").groupBy("link_b", "link_a").count().toArrow()
-    b, a, count = (c.to_numpy().astype(np.int64) for c in pairs.columns)
-    order = np.lexsort((a, b))
-    b, key, count = b[order], (b << 32 | a)[order], count[order]
-    heads = np.flatnonzero(np.diff(b, prepend=-1))
-    best = np.repeat(np.maximum.reduceat(count, heads), np.diff(np.append(heads, len(b)))) == count if len(b) else count
-    table = Shipped(spark, keys=key, counts=count, best=best.astype(np.int64))
-    kept = [c for c in aligned.columns if c not in ("link_a", "link_b")]
+    links = [c for c in aligned.columns if c in ("links", "link_a", "link_b")]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for _, keys, _ in linked(batches):
+            total = add_up(*([old, new] for old, new in zip(total, np.unique(keys, return_counts=True), strict=True)))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, total)], ["pair", "n"])
+
+    pairs = aligned.select(*links).mapInArrow(tally, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    key, count = (c.to_numpy() for c in pairs.columns)
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    heads = np.flatnonzero(np.diff(key >> 32, prepend=-1))
+    best = np.repeat(np.maximum.reduceat(count, heads), np.diff(np.append(heads, len(key)))) == count if len(key) else count
+    table = Shipped(aligned.sparkSession, keys=key, counts=count, best=best.astype(np.int64))
+    kept = [c for c in aligned.columns if c not in links]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = table.arrays()
-        for batch in (b.slice(first, LOOKUP) for b in batches for first in range(0, max(b.num_rows, 1), LOOKUP)):
-            link_a, link_b = (batch.column(batch.schema.get_field_index(c)) for c in ("link_a", "link_b"))
-            at = np.searchsorted(known["keys"], link_b.flatten().to_numpy().astype(np.int64) << 32 | link_a.flatten().to_numpy())
-            ends = np.append(0, np.cumsum(link_a.value_lengths().to_numpy()))
+        for batch, keys, lengths in linked(batches):
+            at, ends = np.searchsorted(known["keys"], keys), np.append(0, np.cumsum(lengths))
             total = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values[at]))[ends]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), total(known["best"]), total(known["counts"])], [*kept, "n_best", "count_sum"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), total(known["best"]), total(known["counts"])], [*kept, "n_best", "count_sum"])
 
     schema = T.StructType([*(aligned.schema[c] for c in kept), T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
     return aligned.mapInArrow(run, schema)
-

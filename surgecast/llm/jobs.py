@@ -130,9 +130,9 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the tokens of two tokenizers over all documents and count how often each pair of ids ends together."""
     folder = os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned = align_tokens(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", packed=True)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    kept = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"), digest, "link_a", "link_b"), "alignment")
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"), "alignment")
     return counted_links(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

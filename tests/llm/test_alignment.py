@@ -75,3 +75,16 @@ def test_groups_of_any_intervals():
     assert alignment.coalesced(start, end).tolist() == [0, 1, 0, 2, 2, 3]
     one, other = alignment.overlaps((np.array([0, 4]), np.array([4, 9])), (np.array([0, 3, 5]), np.array([3, 5, 9])))
     assert [*zip(one.tolist(), other.tolist(), strict=True)] == [(0, 0), (0, 1), (1, 1), (1, 2)]
+
+
+def test_packed_links_are_small_and_count_alike(spark, encoders):
+    rng = np.random.default_rng(3)
+    words = ["river", "stone", "internationally", "of", "the", "seventeen", "café", "42"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words, 500)) if i else None) for i in range(20)], "doc_id long, text string")
+    folder = os.environ["TOKENIZER_DIR"]
+    plain, packed = (alignment.align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", packed=p) for p in (False, True))
+    # What passes between Spark and a worker: two numbers of four bytes for each link, or the packed ones.
+    size = packed.selectExpr("sum(octet_length(links)) size", "sum(n_links) n").first()
+    assert 0 < size["size"] < 8 * size["n"] / 2
+    counted = [sorted(map(tuple, alignment.counted_links(a).collect())) for a in (plain, packed)]
+    assert counted[0] == counted[1] and len(counted[0]) == 20
