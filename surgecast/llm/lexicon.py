@@ -206,12 +206,22 @@ class Codec:
 
     def __init__(self, docs: DataFrame, vocabulary: str, text: str = "text", words: int = 1 << 17) -> None:
         own = Vocabulary(vocabulary)
-        spark = docs.sparkSession
-        lexicon = sorted(word.as_py().encode() for word in frequent_words(docs, own.special, text, words))
-        ids, counts = merge_words(lexicon, own.pairs, own.ranks, own.merged, own.bytes)
+        rules = {"pairs": own.pairs, "ranks": own.ranks, "merged": own.merged, "first": own.bytes}
+
+        def compiled(lexicon: list[bytes]) -> dict[str, np.ndarray]:
+            ids, counts = merge_words(lexicon, **rules)
+            return {**compile_words(lexicon), "ids": ids, "at": np.append(0, np.cumsum(counts))}
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name, values in compiled(sorted(word.encode() for batch in batches for word in batch.column(0).to_pylist())).items():
+                yield pa.RecordBatch.from_pydict({"name": [name], "kind": [values.dtype.str], "data": [values.tobytes()]})
+
+        # A task compiles the lexicon: on the way it takes many times the memory of the arrays, which the driver passes on.
+        rows = frequent_words(docs, own.special, text, words).coalesce(1).mapInArrow(build, "name string, kind string, data binary").collect()
+        # Without any words Spark may not start a task.
+        lexicon = {r.name: np.frombuffer(r.data, r.kind) for r in rows} or compiled([])
         self.special = own.special
-        self.model = Shipped(spark, **compile_words(lexicon), ids=ids, at=np.append(0, np.cumsum(counts)), pairs=own.pairs, ranks=own.ranks,
-                             merged=own.merged, first=own.bytes, tokens=np.frombuffer(b"".join(own.tokens), np.uint8),
+        self.model = Shipped(docs.sparkSession, **lexicon, **rules, tokens=np.frombuffer(b"".join(own.tokens), np.uint8),
                              token_at=np.append(0, np.cumsum([len(t) for t in own.tokens])))
 
     def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text", ids: str = "ids") -> DataFrame:
@@ -312,7 +322,7 @@ class Encoder(dict):
         return self.table[np.repeat(self.begin[codes] - total[:-1], each) + np.arange(total[-1])], total[np.array(ends)]
 
 
-def frequent_words(docs: DataFrame, special: dict[str, int], text: str, most: int) -> pa.ChunkedArray:
+def frequent_words(docs: DataFrame, special: dict[str, int], text: str, most: int) -> DataFrame:
     """The ``most`` most frequent words over all documents; words seen once in a chunk don't count there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -328,5 +338,5 @@ def frequent_words(docs: DataFrame, special: dict[str, int], text: str, most: in
 
     counted = docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # No more rows than the lexicon has words; very long words would only bloat it.
-    return counted.where(F.octet_length("word") <= 64).orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()["word"]
+    return counted.where(F.octet_length("word") <= 64).orderBy(F.desc("n"), "word").limit(most).select("word")
 

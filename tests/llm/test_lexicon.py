@@ -8,6 +8,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from surgecast.llm import lexicon
 from surgecast.llm.lexicon import Codec, compile_words, find_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -41,3 +42,13 @@ def test_equals_library(spark):
             assert row.text == tokenizer.decode(expected, skip_special_tokens=False)
     assert codec.encode(docs.limit(0)).count() == 0
     assert np.all([r.doc_id == 1 for r in codec.encode(docs.where("doc_id = 1").union(docs.where("doc_id = 1"))).collect()])
+
+
+def test_lexicon_is_compiled_by_a_task(spark, monkeypatch):
+    """The driver only passes the finished arrays on."""
+    called = []
+    # A worker gets a copy of the list, so only calls in this process show in it.
+    monkeypatch.setattr(lexicon, "compile_words", lambda words: called.append(len(words)) or compile_words(words))
+    docs = spark.createDataFrame([(1, "one two one two one"), (2, None)], "doc_id long, text string")
+    ids = {r.doc_id: r.ids for r in Codec(docs, PATH).encode(docs).collect()}
+    assert not called and len(ids[1]) >= 5 and ids[2] == []
