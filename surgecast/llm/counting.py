@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from surgecast.llm.storage import ArrayFolder
+from surgecast.llm.storage import ArrayFolder, tidy
 
 # Distinct hashes that a task gathers before it passes them on.
 HELD = 6_000_000
@@ -82,10 +82,13 @@ def restored(data: bytes, dtype: type) -> np.ndarray:
 
 
 class Counter:
-    """Adds up counts of hashes and hands them out in packed parts, as rows that ``pack`` makes."""
+    """Adds up counts of hashes and hands them out in packed parts, as rows that ``pack`` makes.
 
-    def __init__(self, parts: int, pack: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch] | None = None) -> None:
-        self.starts, self.keys, self.counts, self.size = starts_of(parts), [], [], 0
+    It holds about ``held`` distinct hashes; fewer take less memory and give more rows.
+    """
+
+    def __init__(self, parts: int, pack: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch] | None = None, held: int = HELD) -> None:
+        self.starts, self.keys, self.counts, self.size, self.held = starts_of(parts), [], [], 0, held
         self.pack = pack or packed
 
     def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -93,10 +96,10 @@ class Counter:
         self.keys.append(key)
         self.counts.append(count)
         self.size += len(key)
-        if self.size > HELD:
+        if self.size > self.held:
             keys, counts = add_up(self.keys, self.counts)
             self.keys, self.counts, self.size = [keys], [counts], len(keys)
-            if self.size > HELD / 2:
+            if self.size > self.held / 2:
                 yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
@@ -131,6 +134,7 @@ def row_of(part: int, keys: bytes, counts: bytes) -> pa.RecordBatch:
 
 def by_part(rows: DataFrame, finish: Callable[[int, list[bytes], list[bytes]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Call ``finish`` with everything that belongs to a part, one part after the other."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, keys, counts = None, [], []
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surgecast.llm.sampling import labelled_sample
-from surgecast.llm.storage import Shipped
+from surgecast.llm.storage import Shipped, tidy
 
 BUCKETS = 1 << 13
 LONGEST = 3
@@ -47,6 +47,7 @@ def gram_counts(text: str) -> np.ndarray:
 
 def document_shares(docs: DataFrame, text: str) -> np.ndarray:
     """The inverse document frequency of each bucket over all documents."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
@@ -105,6 +106,7 @@ class LanguageModel:
         labelled = labelled.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
         idf = document_shares(labelled, "text")
 
+        @tidy
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for lang, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -139,6 +141,7 @@ class LanguageModel:
         """
         model, languages = self.model, self.languages
 
+        @tidy
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             m = model.arrays()
             weights, idf = np.array(m["weights"]), np.array(m["idf"])

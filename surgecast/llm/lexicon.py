@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surgecast.llm.storage import Shipped
+from surgecast.llm.storage import Shipped, tidy
 
 # How texts split into words before merging: endings, letters, digits, marks and white space.
 WORDS = regex.compile(r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -212,6 +212,7 @@ class Codec:
             ids, counts = merge_words(lexicon, **rules)
             return {**compile_words(lexicon), "ids": ids, "at": np.append(0, np.cumsum(counts))}
 
+        @tidy
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, values in compiled(sorted(word.encode() for batch in batches for word in batch.column(0).to_pylist())).items():
                 yield pa.RecordBatch.from_pydict({"name": [name], "kind": [values.dtype.str], "data": [values.tobytes()]})
@@ -232,6 +233,7 @@ class Codec:
         """
         model, special = self.model, self.special
 
+        @tidy
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = Encoder(special, model.arrays())
             for batch in batches:
@@ -248,6 +250,7 @@ class Codec:
         """``key``, the ids and the text that they spell, special tokens included; bytes that are no UTF-8 become U+FFFD."""
         model = self.model
 
+        @tidy
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             m = model.arrays()
             data, at = m["tokens"].tobytes(), m["token_at"].tolist()
@@ -324,6 +327,7 @@ class Encoder(dict):
 
 def frequent_words(docs: DataFrame, special: dict[str, int], text: str, most: int) -> DataFrame:
     """The ``most`` most frequent words over all documents; words seen once in a chunk don't count there."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.fill_null(batch.column(0), "").to_pylist()

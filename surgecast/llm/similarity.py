@@ -17,15 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.llm.counting import PACKED, Counter, Lookup, add_up, by_part
+from surgecast.llm.counting import PACKED, Counter, Lookup, add_up, by_part, indexed, packed_small, restored, small_keys
 from surgecast.llm.graph import components
 from surgecast.llm.hashing import mix, run_hashes, word_hashes
-from surgecast.llm.storage import ArrayFolder, stored
+from surgecast.llm.storage import ArrayFolder, stored, tidy
 from surgecast.session import fresh_work_dir
 
 # Shingles that one task joins at once. Larger regions are cut into blocks, and every two blocks are joined.
 REGION = 4_000_000
 
+# Shingles of whole texts that a task counts at once; sorting them takes several times their room. Twice as many are
+# looked up at once, as each lookup opens the files of the whole table.
+GROUP = 250_000
+
 # Documents of a region that are compared without further pivots, and pivots of larger ones.
 SMALL = 64
 PIVOTS = 8
@@ -42,6 +46,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
     """For each document the size of its set and two sums that tell sets apart."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(own), mix(own).sum(dtype=np.uint64), mix(own ^ np.uint64(0xABCDEF)).sum(dtype=np.uint64)) for own in shingle_sets(batch.column(1), size)]
@@ -51,20 +56,30 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, x long, y long")
 
 
+def count_shingles(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """In how many of the texts each shingle is, as packed rows; more than 255 texts count as 255."""
+    def pack(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return packed_small(part, keys, np.minimum(counts, 255).astype(np.uint8))
+
+    # Most shingles are in one text only, so that holding more of them would hardly save rows.
+    counter = Counter(parts, pack, held=2 * GROUP)
+    for batch in batches:
+        for sets in together(shingle_sets(batch.column(0), size), GROUP):
+            yield from counter.add(np.concatenate(sets))
+    yield from counter.flush()
+
+
 def shared_shingles(docs: DataFrame, size: int) -> Lookup:
     """All shingles that at least two documents have, with the number of these documents up to 255."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folder = ArrayFolder(fresh_work_dir(docs.sparkSession, "shingles"))
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(parts)
-        for batch in batches:
-            for sets in together(shingle_sets(batch.column(0), size)):
-                yield from counter.add(np.concatenate(sets))
-        yield from counter.flush()
+        return count_shingles(batches, size, parts)
 
     def keep(part: int, keys: list[bytes], counts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        key, number = add_up([np.frombuffer(k, np.uint64) for k in keys], [np.frombuffer(c, np.uint32).astype(np.int64) for c in counts])
+        key, number = add_up([small_keys(k, np.uint64) for k in keys], [restored(c, np.uint8).astype(np.uint32) for c in counts])
         several = number > 1
         folder.write(f"shingle-keys-{part}", key[several])
         folder.write(f"shingle-counts-{part}", np.minimum(number[several], 255).astype(np.uint8))
@@ -76,13 +91,13 @@ def shared_shingles(docs: DataFrame, size: int) -> Lookup:
     return Lookup(folder, "shingle", sizes)
 
 
-def together(sets: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Lists of sets with about a million shingles each."""
+def together(sets: Iterator[np.ndarray], most: int) -> Iterator[list[np.ndarray]]:
+    """Lists of sets with about ``most`` shingles each."""
     held, number = [], 0
     for own in sets:
         held.append(own)
         number += len(own)
-        if number > 1_000_000:
+        if number > most:
             yield held
             held, number = [], 0
     if held:
@@ -94,11 +109,12 @@ def rare_shingles(docs: DataFrame, shared: Lookup, size: int, share: tuple[int,
 
     Those that no other document has are left out, so most documents without a near duplicate give no rows.
     """
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for sets in together(shingle_sets(batch.column(1), size)):
-                distinct, back = np.unique(np.concatenate(sets), return_inverse=True)
+            for sets in together(shingle_sets(batch.column(1), size), 2 * GROUP):
+                distinct, back = indexed(np.concatenate(sets))
                 number = shared.take("counts", np.uint8, shared.find(distinct)).astype(np.uint64)
                 ranked = (number << np.uint64(56) | distinct >> np.uint64(8))[back]
                 ends = np.append(0, np.cumsum([len(s) for s in sets]))
@@ -120,6 +136,7 @@ def neighbours(tokens: DataFrame, share: tuple[int, int]) -> DataFrame:
 
     In order of size, a document hangs under the first one before it without a gap between that is too wide.
     """
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = head = None
         for batch in batches:
@@ -145,10 +162,10 @@ class Region:
     def __init__(self, sets: list[np.ndarray], share: tuple[int, int]) -> None:
         self.share, self.size = share, np.array([len(s) for s in sets])
         self.root = np.arange(len(sets))
-        flat = np.concatenate(sets)
-        _, token, count = np.unique(flat, return_inverse=True, return_counts=True)
+        token = indexed(np.concatenate(sets).astype(np.uint64, copy=False))[1].astype(np.int32)
+        count = np.bincount(token)
         # Only shingles of several sets can be in an intersection.
-        owner = np.repeat(np.arange(len(sets)), self.size)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.size)
         common = count[token] > 1
         self.token, self.at = token[common], np.append(0, np.cumsum(np.bincount(owner[common], minlength=len(sets))))
         order = np.argsort(self.token, kind="stable")
@@ -202,6 +219,7 @@ def join_regions(rows: DataFrame, size: int, share: tuple[int, int]) -> DataFram
         linked = np.flatnonzero(region.root != np.arange(len(sets)))
         return pa.RecordBatch.from_arrays([pa.array(name[linked]), pa.array(name[region.root[linked]])], ["a", "b"])
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, sets, held, last = [], [], 0, None
         for batch in batches:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from surgecast.llm import similarity
+from surgecast.llm.counting import restored, small_keys
 from surgecast.llm.graph import components
 
 
@@ -68,7 +72,6 @@ def test_regions_of_pivots(monkeypatch):
     monkeypatch.setattr(similarity, "SMALL", 4)
     docs = corpus(random.Random(7))
     names = {}
-    import numpy as np
     own = [np.unique([names.setdefault(s, len(names)) for s in sets(t, 4)]) for _, t in docs if sets(t, 4)]
     region = similarity.Region(own, (85, 100))
     region.join(np.arange(len(own)))
@@ -81,3 +84,21 @@ def test_empty_and_chains(spark):
     assert similarity.near_duplicates(empty).count() == 0
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 99), (7, 7)], "a long, b long")
     assert {(r.node, r.root) for r in components(edges).collect()} == {(i, 0) for i in range(1, 51)} | {(100, 99)}
+
+
+def test_counting_takes_little_memory():
+    """A worker counts far more shingles than it holds, and none is lost."""
+    texts = (pa.array([" ".join(map(str, range(k, k + 50_000)))] * 2) for k in range(0, 2_000_000, 50_000))
+    total = {}
+    tracemalloc.start()
+    try:
+        for row in similarity.count_shingles((pa.record_batch([t], ["text"]) for t in texts), 5, 4):
+            for part, keys, counts in zip(*(c.to_pylist() for c in row.columns), strict=True):
+                number = restored(counts, np.uint8)
+                assert len(small_keys(keys, np.uint64)) == len(number)
+                total[part] = total.get(part, 0) + int(number.sum())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(total) == [0, 1, 2, 3] and sum(total.values()) == 2 * 40 * 49_996
+    assert peak < 80_000_000, peak
